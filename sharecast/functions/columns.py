@@ -28,9 +28,13 @@ def nan_to_null(c: Column | str) -> Column:
 def month_start(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse a day as text and truncate it to the first day of its month.
 
-    Under ANSI mode (Spark's default) an unparsable non-null text fails the job."""
+    A non-null text that is not a valid day fails the job, whatever the
+    session's ANSI setting."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.trunc(F.to_date(text, fmt), "month")
+    parsed = F.try_to_date(text, fmt)
+    checked = F.when(text.isNotNull() & parsed.isNull(),
+                     F.raise_error(F.concat(F.lit("invalid day: "), text))).otherwise(parsed)
+    return F.trunc(checked, "month")
 
 
 def ratio_if_positive(num: Column | str, den: Column | str) -> Column:

@@ -96,16 +96,17 @@ def trend_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect, views named like tables).
 
-_TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+# The missing-value tokens as a SQL list.
+MISSING_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 
 # Common table expressions: clean lines, product-route-month totals and the panel.
 SHARE_PANEL_CTES = f"""
 WITH raw_keys AS (
   SELECT
-    CASE WHEN product IN ({_TOKENS}) THEN NULL ELSE product END AS product,
-    CASE WHEN origin_city IN ({_TOKENS}) THEN NULL ELSE origin_city END AS origin_city,
-    CASE WHEN destination_city IN ({_TOKENS}) THEN NULL ELSE destination_city END AS destination_city,
-    CASE WHEN date IN ({_TOKENS}) THEN NULL ELSE date END AS day_text,
+    CASE WHEN product IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE product END AS product,
+    CASE WHEN origin_city IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE origin_city END AS origin_city,
+    CASE WHEN destination_city IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE destination_city END AS destination_city,
+    CASE WHEN date IN ({MISSING_TOKENS_SQL}) THEN NULL ELSE date END AS day_text,
     CASE WHEN isnan(benchmark_actual_weight) THEN NULL ELSE benchmark_actual_weight END AS benchmark_actual_weight,
     CASE WHEN isnan(benchmark_chargeable_weight) THEN NULL ELSE benchmark_chargeable_weight END AS benchmark_chargeable_weight,
     CASE WHEN isnan(benchmark_revenue) THEN NULL ELSE benchmark_revenue END AS benchmark_revenue

@@ -35,16 +35,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf_small():
+def tables_small():
     return os.path.join(data_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sf_mid():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+def tables_odd():
+    return os.path.join(data_root(), "odd")

@@ -47,8 +47,17 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((0, "") if x is None else (1, str(x)) if not isinstance(x, (int, float)) else (1, f"{x:.6e}")
-                 for x in row)
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, 0))
+        elif isinstance(x, bool) or not isinstance(x, (int, float)):
+            out.append((2, str(x)))
+        elif isinstance(x, float):
+            out.append((1, round(x, 9)))
+        else:
+            out.append((1, x))
+    return tuple(out)
 
 
 def assert_same(got: pd.DataFrame, want: pd.DataFrame, key=None, rel=1e-6, abs_=1e-9):
