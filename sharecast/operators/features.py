@@ -4,8 +4,11 @@ Per-row, per-route-month, per-series and per-route features are windows keyed
 by the route columns, so on a panel partitioned by route (see ``panel.by_route``)
 they need no further shuffle. Cross-route values (a product's mean share over
 all routes, size quartiles per month, peer means) are small aggregates joined
-back by a size-checked broadcast: a window keyed by product or month would send
-a hot product or a whole month to a single task.
+back to the panel: a window keyed by product or month would send a hot product
+or a whole month to a single task. The joins carry no broadcast hint; adaptive
+execution measures the aggregate's real size once it is computed and turns the
+join into a broadcast below ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
+keeping a skew-split sort-merge join above it.
 """
 
 from __future__ import annotations
@@ -16,10 +19,6 @@ from pyspark.sql import functions as F
 from sharecast import ROUTE
 from sharecast.functions.columns import finite_or, month_index, ratio_if_positive
 from sharecast.operators.panel import market_window, route_window, series_window
-from sharecast.sources.tables import bounded_broadcast
-
-# Largest cross-route aggregate (product x month x bucket rows) joined by broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
 
 KEYS = ("product", "origin_city", "destination_city", "date")
 
@@ -162,7 +161,7 @@ def peer_comparison(panel: DataFrame, approx_accuracy: int | None = None) -> Dat
 
     Needs ``route_total_volume``. Bucket = 1 + number of edges strictly below
     the volume, so coinciding edges leave buckets empty and equal volumes get 1."""
-    edges = bounded_broadcast(size_quartile_edges(panel, approx_accuracy), MAX_BROADCAST_ROWS)
+    edges = size_quartile_edges(panel, approx_accuracy)
     v = F.col("route_total_volume")
     e = F.col("_edges")
     bucketed = (panel.join(edges, "date", "left").withColumn(
@@ -176,7 +175,6 @@ def peer_share(panel_with_quartile: DataFrame) -> DataFrame:
     """similar_routes_performance (row itself included) and share_vs_peers."""
     peers = (panel_with_quartile.groupBy("product", "route_size_quartile", "date")
              .agg(F.avg("weight_share").alias("similar_routes_performance")))
-    peers = bounded_broadcast(peers, MAX_BROADCAST_ROWS)
     return (panel_with_quartile.join(peers, ["product", "route_size_quartile", "date"], "left")
             .withColumn("share_vs_peers",
                         F.col("weight_share") - F.col("similar_routes_performance")))
@@ -184,8 +182,7 @@ def peer_share(panel_with_quartile: DataFrame) -> DataFrame:
 
 def cross_route(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """product_avg_share, route_size_quartile and the peer columns."""
-    avg_share = bounded_broadcast(product_month_share(panel).drop("route_count"),
-                                  MAX_BROADCAST_ROWS)
+    avg_share = product_month_share(panel).drop("route_count")
     with_avg = panel.join(avg_share, ["product", "date"], "left")
     return peer_share(peer_comparison(with_avg, approx_accuracy))
 

@@ -14,15 +14,14 @@ from sharecast import GRAIN, MARKET, ROUTE, SERIES
 from sharecast.functions.columns import finite_or, month_index
 from sharecast.operators import features as fo
 from sharecast.plans.panel_jobs import SHARE_PANEL_CTES, build_panel
-from sharecast.sources.tables import work_root
+from sharecast.sources.tables import checkpoint
 
 KEYS = list(GRAIN)
 
 
 def checkpointed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share panel, computed once and cut from its lineage."""
-    work_root(spark)
-    return build_panel(spark, tables_dir).checkpoint(eager=True)
+    return checkpoint(build_panel(spark, tables_dir))
 
 
 def revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:

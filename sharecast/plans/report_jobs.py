@@ -12,7 +12,7 @@ from sharecast.operators import panel as panel_ops
 from sharecast.operators.panel import series_window
 from sharecast.operators.ranking import global_rank, leader_of
 from sharecast.plans.panel_jobs import SHARE_PANEL_CTES, build_panel, clean_shipment_lines
-from sharecast.sources.tables import bounded_broadcast, read_table
+from sharecast.sources.tables import bounded_broadcast, checkpoint, read_table
 
 # Largest code list (stations or products) joined by broadcast.
 MAX_CODE_LIST_ROWS = 1_000_000
@@ -62,8 +62,7 @@ def route_concentration_ranking(spark: SparkSession, tables_dir: str) -> DataFra
         F.sum(F.col("weight_share") * F.col("weight_share")).alias("hhi"),
         F.count(F.lit(1)).alias("products"),
         F.max("weight_share").alias("leader_share"))
-    per_route = per_route.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() \
-        else per_route
+    per_route = checkpoint(per_route)
     return global_rank(per_route, "hhi", "concentration_rank", descending=True).select(
         *ROUTE, "hhi", "products", "leader_share", "concentration_rank")
 

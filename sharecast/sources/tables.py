@@ -129,3 +129,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     broadcast)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage into the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than twice; the checkpoint keeps the plan's partitioning, so later
+    windows keyed the same way do not shuffle again."""
+    work_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
