@@ -106,6 +106,18 @@ def baseline_scores(panel: DataFrame, label: str = "weight_share") -> DataFrame:
         .select("p.model", "split", "label", "p.prediction")
 
 
+def early_stop(losses, patience: int = 50) -> tuple[int, int]:
+    """(best round, rounds trained) for per-round validation losses: training
+    stops once ``patience`` rounds pass without a new best; rounds count from 1."""
+    best_round, best = 1, float("inf")
+    for i, loss in enumerate(losses, start=1):
+        if loss < best:
+            best, best_round = loss, i
+        elif i - best_round >= patience:
+            return best_round, i
+    return best_round, len(losses)
+
+
 def top_k(importances: DataFrame, k: int = 5) -> DataFrame:
     """The k largest importances, largest first, ties by feature name."""
     w = Window.orderBy(F.desc("importance"), "feature")

@@ -235,20 +235,11 @@ def early_stopped_boosting(spark: SparkSession, tables_dir: str, patience: int =
     val = run.scaled.where(F.col("split") == "validation")
     rounds = model.getNumTrees
     if val.isEmpty():
-        losses = [None] * rounds
+        losses, kept, stop = [None] * rounds, rounds, rounds
     else:
         losses = [float(x) ** 0.5 for x in model.evaluateEachIteration(val, "squared")]
-    best_round, best, stop = 1, float("inf"), rounds
-    for i, rmse in enumerate(losses, start=1):
-        if rmse is None:
-            break
-        if rmse < best:
-            best, best_round = rmse, i
-        elif i - best_round >= patience:
-            stop = i
-            break
-    kept = best_round if losses and losses[0] is not None else rounds
-    rows = [(i, losses[i - 1], i <= min(stop, rounds), i == kept) for i in range(1, rounds + 1)]
+        kept, stop = ev.early_stop(losses, patience)
+    rows = [(i, losses[i - 1], i <= stop, i == kept) for i in range(1, rounds + 1)]
     return spark.createDataFrame(
         rows, "round int, validation_rmse double, trained boolean, best_round boolean")
 
