@@ -1,0 +1,84 @@
+"""Versioned table snapshots with commit markers.
+
+Each new version of a table is written to a fresh folder; only then is a small
+JSON commit marker written that names the folder (and, for load-driven
+refreshes, the loads it contains). Readers take the highest committed version,
+so a job stopped half-way leaves at most an uncommitted folder that is never
+read, and a restarted job continues from the last commit. Markers are written
+through the Hadoop filesystem API, so any shared store Spark can write works.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+class SnapshotTable:
+    """A table kept as committed, immutable versions under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/_commits"
+
+    def latest(self) -> dict | None:
+        """The commit marker of the highest committed version, or None."""
+        names = sorted(n for n in list_names(self.spark, self._commits) if n.endswith(".json"))
+        if not names:
+            return None
+        return json.loads(read_text(self.spark, f"{self._commits}/{names[-1]}"))
+
+    def read(self, name: str) -> DataFrame | None:
+        """Table ``name`` of the latest committed version."""
+        marker = self.latest()
+        if marker is None or name not in marker["tables"]:
+            return None
+        return self.spark.read.parquet(marker["tables"][name])
+
+    def commit(self, version: int, tables: dict, **info) -> dict:
+        """Write each DataFrame to a new folder, then the marker naming them."""
+        folders = {}
+        for name, df in tables.items():
+            folder = f"{self.root}/{name}/v{version:010d}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(folder)
+            folders[name] = folder
+        marker = {"version": version, "tables": folders, **info}
+        write_text(self.spark, f"{self._commits}/{version:010d}.json", json.dumps(marker))
+        return marker
