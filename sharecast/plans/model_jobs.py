@@ -14,6 +14,7 @@ Only statistics, model parameters and metric rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,14 +159,21 @@ def _score(comparison_models: dict, assembled: DataFrame, label: str) -> DataFra
 
 
 def fit_models(train: DataFrame, label: str, boosted: dict, forest: dict) -> dict:
-    """Boosted trees, random forest and least squares on the training rows."""
+    """Boosted trees, random forest and least squares on the training rows.
+
+    The three fits are submitted from separate threads so their Spark jobs run
+    side by side; boosting's many small per-round jobs leave the cluster idle
+    between rounds otherwise."""
     train = train.persist()
     try:
-        return {
-            "boosted_trees": mo.boosted_trees(label, **boosted).fit(train),
-            "random_forest": mo.random_forest(label, **forest).fit(train),
-            "linear": mo.fit_least_squares(train, fo.MODEL_FEATURES, label),
+        fits = {
+            "boosted_trees": lambda: mo.boosted_trees(label, **boosted).fit(train),
+            "random_forest": lambda: mo.random_forest(label, **forest).fit(train),
+            "linear": lambda: mo.fit_least_squares(train, fo.MODEL_FEATURES, label),
         }
+        with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+            futures = {name: pool.submit(fn) for name, fn in fits.items()}
+            return {name: f.result() for name, f in futures.items()}
     finally:
         train.unpersist()
 
