@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sharecast import ROUTE
 from sharecast.functions.columns import finite_or, month_index, ratio_if_positive
-from sharecast.operators.panel import market_window, route_window, series_window
+from sharecast.operators.panel import by_route, market_window, route_window, series_window
 
 KEYS = ("product", "origin_city", "destination_city", "date")
 
@@ -51,27 +51,28 @@ def revenue_share(panel: DataFrame) -> DataFrame:
                         .otherwise(F.col("benchmark_revenue") / F.col("total_revenue"))))
 
 
-def min_year(panel: DataFrame) -> DataFrame:
-    """One-row frame holding the smallest year of the panel."""
-    return panel.agg(F.min(F.year("date")).alias("_min_year"))
+def min_year(panel: DataFrame) -> int | None:
+    """Smallest year of the panel: one number from a one-row global aggregate."""
+    return panel.agg(F.min(F.year("date"))).first()[0]
 
 
-def seasonality(panel: DataFrame, origin_year: DataFrame | None = None) -> DataFrame:
+def seasonality(panel: DataFrame, origin_year: int | None = None) -> DataFrame:
     """month, quarter, running month index t and three-row rolling means.
 
-    Needs ``share_revenue``. ``t`` counts months from January of the panel's
-    smallest year (a one-row broadcast, never an unpartitioned window)."""
-    base = origin_year if origin_year is not None else min_year(panel)
+    Needs ``share_revenue``. ``t`` counts months from January of
+    ``origin_year`` (by default the panel's smallest year, read once as a
+    literal rather than joined in, so it never reaches the other branches of
+    the plan)."""
+    year0 = min_year(panel) if origin_year is None else origin_year
     last3 = series_window().rowsBetween(-2, 0)
-    return (panel.crossJoin(F.broadcast(base))
-            .withColumns({
-                "month": F.month("date"),
-                "quarter": F.quarter("date"),
-                "t": ((F.year("date") - F.col("_min_year")) * 12 + F.month("date")).cast("int"),
-                "ma3_share_wt": F.avg("weight_share").over(last3),
-                "ma3_share_rev": F.avg("share_revenue").over(last3),
-                "ma3_revenue": F.avg("benchmark_revenue").over(last3),
-            }).drop("_min_year"))
+    return panel.withColumns({
+        "month": F.month("date"),
+        "quarter": F.quarter("date"),
+        "t": ((F.year("date") - F.lit(year0)) * 12 + F.month("date")).cast("int"),
+        "ma3_share_wt": F.avg("weight_share").over(last3),
+        "ma3_share_rev": F.avg("share_revenue").over(last3),
+        "ma3_revenue": F.avg("benchmark_revenue").over(last3),
+    })
 
 
 def lags(panel: DataFrame) -> DataFrame:
@@ -156,12 +157,15 @@ def size_quartile_edges(panel: DataFrame, approx_accuracy: int | None = None) ->
         F.percentile_approx("v", [0.25, 0.5, 0.75], approx_accuracy).alias("_edges"))
 
 
-def peer_comparison(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """Size quartile of each route-month and the product's mean share on same-sized routes.
+def peer_comparison(panel: DataFrame, approx_accuracy: int | None = None,
+                    source: DataFrame | None = None) -> DataFrame:
+    """Size quartile of each route-month.
 
     Needs ``route_total_volume``. Bucket = 1 + number of edges strictly below
-    the volume, so coinciding edges leave buckets empty and equal volumes get 1."""
-    edges = size_quartile_edges(panel, approx_accuracy)
+    the volume, so coinciding edges leave buckets empty and equal volumes get 1.
+    The edges are aggregated from ``source`` (default: ``panel`` itself), which
+    lets a caller aggregate the unshuffled panel rather than a derived chain."""
+    edges = size_quartile_edges(panel if source is None else source, approx_accuracy)
     v = F.col("route_total_volume")
     e = F.col("_edges")
     bucketed = (panel.join(edges, "date", "left").withColumn(
@@ -180,24 +184,32 @@ def peer_share(panel_with_quartile: DataFrame) -> DataFrame:
                         F.col("weight_share") - F.col("similar_routes_performance")))
 
 
-def cross_route(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """product_avg_share, route_size_quartile and the peer columns."""
-    avg_share = product_month_share(panel).drop("route_count")
+def cross_route(panel: DataFrame, approx_accuracy: int | None = None,
+                source: DataFrame | None = None) -> DataFrame:
+    """product_avg_share, route_size_quartile and the peer columns.
+
+    The product means and quartile edges are aggregated from ``source`` (the
+    plain panel) when given, so those branches do not repeat the route shuffle
+    and windows of the main chain."""
+    base = panel if source is None else source
+    avg_share = product_month_share(base).drop("route_count")
     with_avg = panel.join(avg_share, ["product", "date"], "left")
-    return peer_share(peer_comparison(with_avg, approx_accuracy))
+    return peer_share(peer_comparison(with_avg, approx_accuracy, base))
 
 
 def feature_panel(panel: DataFrame, fill_zero: bool = True) -> DataFrame:
     """The 40-column feature panel: share panel columns then the 28 features.
 
-    Missing values (trailing history of early rows) become 0 when ``fill_zero``."""
-    df = revenue_share(panel)
+    Missing values (trailing history of early rows) become 0 when ``fill_zero``.
+    The panel is hash-partitioned by route once; every window below is keyed by
+    the route columns plus others, so that single shuffle serves all of them."""
+    df = revenue_share(by_route(panel))
     df = seasonality(df)
     df = lags(df)
     df = yield_ratios(df)
     df = competition(df)
     df = route_characteristics(df)
-    df = cross_route(df)
+    df = cross_route(df, source=panel)
     out = df.select(*panel.columns, *FEATURE_COLUMNS)
     if fill_zero:
         out = out.fillna(0, subset=["weight_share_ma3", "active_count_ma3"]).fillna(
