@@ -98,11 +98,14 @@ def correction_summary(corrections: DataFrame) -> DataFrame:
         *[expr.alias(name) for name, expr in latest.items()])
 
 
-def apply_corrections(base: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_corrections(base: DataFrame, corrections: DataFrame,
+                      known_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge corrections into one-record-per-id ``base``.
 
     Returns (live records, corrections naming no base record). Deleted records
-    are removed; replaced fields take the latest non-null replacement."""
+    are removed; replaced fields take the latest non-null replacement.
+    ``known_ids`` (a shipment_id column) finds the unmatched corrections without
+    recomputing ``base``; by default the ids of ``base`` are used."""
     summary = correction_summary(corrections)
     merged = base.join(summary, "shipment_id", "left")
     live = (merged.where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
@@ -112,5 +115,6 @@ def apply_corrections(base: DataFrame, corrections: DataFrame) -> tuple[DataFram
                         F.coalesce(F.col("corrections_applied"), F.lit(0)))
             .select("shipment_id", "batch_id", "product", "origin_city", "destination_city",
                     "date", *MEASURES, "loaded_at", "corrections_applied"))
-    orphans = corrections.join(base.select("shipment_id"), "shipment_id", "left_anti")
+    ids = base.select("shipment_id") if known_ids is None else known_ids
+    orphans = corrections.join(ids, "shipment_id", "left_anti")
     return live, orphans

@@ -29,7 +29,7 @@ def _long_form(df: DataFrame, columns) -> DataFrame:
     return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
 
 
-def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 10000):
+def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 100000):
     """Per column: dict(min, max, non_null, quantiles=[...]) with exact quantiles."""
     columns = list(columns)
     margin = 2.0 / accuracy

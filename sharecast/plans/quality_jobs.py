@@ -38,9 +38,10 @@ def apply_shipment_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     """Current records after corrections, written as the live table.
 
     Corrections that name no record are written to their own table for review."""
-    base = quality.latest_versions(read_shipments(spark, tables_dir))
+    raw = read_shipments(spark, tables_dir)
+    base = quality.latest_versions(raw)
     corrections = read_table(spark, tables_dir, "shipment_corrections")
-    live, orphans = quality.apply_corrections(base, corrections)
+    live, orphans = quality.apply_corrections(base, corrections, raw.select("shipment_id"))
     write_table(orphans, output_path(spark, "unmatched_corrections"))
     return write_table(live, output_path(spark, "shipments_live"))
 

@@ -72,13 +72,19 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(marker["tables"][name])
 
-    def commit(self, version: int, tables: dict, **info) -> dict:
-        """Write each DataFrame to a new folder, then the marker naming them."""
-        folders = {}
-        for name, df in tables.items():
-            folder = f"{self.root}/{name}/v{version:010d}-{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(folder)
-            folders[name] = folder
+    def stage(self, version: int, name: str, df: DataFrame) -> str:
+        """Write one table of a coming version to a new folder; returns the folder."""
+        folder = f"{self.root}/{name}/v{version:010d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def publish(self, version: int, folders: dict, **info) -> dict:
+        """Write the marker that makes staged folders the committed version."""
         marker = {"version": version, "tables": folders, **info}
         write_text(self.spark, f"{self._commits}/{version:010d}.json", json.dumps(marker))
         return marker
+
+    def commit(self, version: int, tables: dict, **info) -> dict:
+        """Stage each DataFrame, then publish the marker naming them."""
+        folders = {name: self.stage(version, name, df) for name, df in tables.items()}
+        return self.publish(version, folders, **info)

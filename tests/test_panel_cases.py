@@ -20,13 +20,16 @@ D = dt.date
 
 
 def _raw(spark, rows):
-    """Raw shipment lines from (product, origin, destination, day, actual, chargeable, revenue)."""
+    """Raw shipment lines from (product, origin, destination, day, actual, chargeable, revenue).
+
+    The lines and codes are made up for the tests."""
     full = [(i, 1, None, p, o, d, day, a, c, r, 1, None, dt.datetime(2024, 2, 1))
             for i, (p, o, d, day, a, c, r) in enumerate(rows)]
     return spark.createDataFrame(full, SHIPMENTS)
 
 
 def test_cleaning_and_aggregation_case(spark):
+    # made-up shipment lines for the test, with missing keys, a token and long codes
     rows = [
         ("GEN", "AMS", "JFK", "2024-01-05", 10.0, 12.0, 100.0),
         ("GEN", "AMS", "JFK", "2024-01-20", 20.0, None, 200.0),
