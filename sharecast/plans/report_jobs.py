@@ -157,6 +157,37 @@ def reference_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return used.join(known, ["role", "code"], "left_anti").select("role", "code", "lines", "weight")
 
 
+def share_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How steady each product's share is on each route: rows, mean, population
+    standard deviation, lowest and highest monthly share over its panel rows.
+
+    A series lies within one route, so on the route-partitioned panel the
+    aggregation needs no further shuffle."""
+    return build_panel(spark, tables_dir).groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg("weight_share").alias("mean_share"),
+        F.stddev_pop("weight_share").alias("share_stddev"),
+        F.min("weight_share").alias("min_share"),
+        F.max("weight_share").alias("max_share"))
+
+
+def route_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products entering and leaving each route-month.
+
+    entries counts rows labelled new and entry_share sums their shares; exits
+    counts rows labelled disappeared and exit_share sums the trailing mean share
+    they had before leaving."""
+    panel = build_panel(spark, tables_dir)
+    is_new = F.col("product_trend") == "new"
+    gone = F.col("product_trend") == "disappeared"
+    return (panel.groupBy(*MARKET).agg(
+        F.count(F.when(is_new, F.lit(1))).alias("entries"),
+        F.coalesce(F.sum(F.when(is_new, F.col("weight_share"))), F.lit(0.0)).alias("entry_share"),
+        F.count(F.when(gone, F.lit(1))).alias("exits"),
+        F.coalesce(F.sum(F.when(gone, F.col("weight_share_ma3"))), F.lit(0.0)).alias("exit_share"))
+        .where((F.col("entries") > 0) | (F.col("exits") > 0)))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -257,3 +288,21 @@ WHERE NOT (role IN ('origin', 'destination') AND code IN (SELECT station_code FR
   AND NOT (role = 'product' AND code IN (SELECT product_code FROM products))
 GROUP BY role, code
 """
+
+SHARE_VOLATILITY_SQL = SHARE_PANEL_CTES + """
+SELECT origin_city, destination_city, product, count(*) AS months, avg(weight_share) AS mean_share,
+       stddev_pop(weight_share) AS share_stddev, min(weight_share) AS min_share,
+       max(weight_share) AS max_share
+FROM panel GROUP BY origin_city, destination_city, product
+"""
+
+ROUTE_ENTRY_EXIT_SQL = SHARE_PANEL_CTES + """
+SELECT * FROM (
+  SELECT origin_city, destination_city, date,
+         count(*) FILTER (WHERE product_trend = 'new') AS entries,
+         coalesce(sum(weight_share) FILTER (WHERE product_trend = 'new'), 0.0) AS entry_share,
+         count(*) FILTER (WHERE product_trend = 'disappeared') AS exits,
+         coalesce(sum(weight_share_ma3) FILTER (WHERE product_trend = 'disappeared'), 0.0) AS exit_share
+  FROM panel GROUP BY origin_city, destination_city, date)
+WHERE entries > 0 OR exits > 0
+"""
