@@ -183,10 +183,10 @@ def compare(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
             forest: dict | None = None) -> Comparison:
     """Run (or reuse) the comparison: scale, split, fit, score and pick the winner.
 
-    As in the reference pipeline the scaler is fitted on the whole panel and the
-    label is the same month's share (scaled), so the winner's metrics measure
-    fit rather than forecasting skill; see ``next_month_share_model`` for the
-    honest next-month set-up."""
+    Here the scaler is fitted on the whole panel and the label is the same
+    month's share (scaled), so the winner's metrics measure fit rather than
+    forecasting skill; see ``next_month_share_model`` for the honest
+    next-month set-up."""
     boosted = dict(boosted or {})
     forest = dict(forest or {})
     key = (spark.sparkContext.applicationId, tables_dir,
