@@ -30,6 +30,17 @@ CORRECTED_FIELDS = {
 }
 
 
+def assert_unique(df: DataFrame, keys, what: str = "table") -> DataFrame:
+    """Fail if any combination of ``keys`` occurs twice; returns ``df`` unchanged.
+
+    One aggregation with map-side combining; the check stops at the first
+    duplicate found."""
+    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
+    if dup:
+        raise ValueError(f"{what} has a repeated key {[dup[0][k] for k in keys]}")
+    return df
+
+
 def typed_lines(shipments: DataFrame, date_format: str = "yyyy-MM-dd",
                 tokens=MISSING_TOKENS) -> DataFrame:
     """Every raw line, typed: tokens null in the key text, date as its month's

@@ -27,6 +27,7 @@ from sharecast.operators import explain as ex
 from sharecast.operators import features as fo
 from sharecast.operators import forecast as fc
 from sharecast.operators import models as mo
+from sharecast.operators.quality import assert_unique
 from sharecast.operators.scaling import DomainScaler, FittedScaler
 from sharecast.plans.feature_jobs import _FEATURE_CTES, checkpointed_panel, next_month_label_frame
 from sharecast.plans.panel_jobs import build_panel
@@ -48,8 +49,10 @@ METRIC_SCHEMA = T.StructType([
 
 
 def feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The filled 40-column feature panel, computed once and checkpointed."""
-    return checkpoint(fo.feature_panel(checkpointed_panel(spark, tables_dir)))
+    """The filled 40-column feature panel, computed once and checkpointed; a
+    repeated product-route-month key fails the job before any model sees it."""
+    feats = checkpoint(fo.feature_panel(checkpointed_panel(spark, tables_dir)))
+    return assert_unique(feats, KEYS, "feature panel")
 
 
 def split_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:

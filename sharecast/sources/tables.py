@@ -38,12 +38,14 @@ def read_shipments_text(spark: SparkSession, path: str, sep: str = "\t",
                         tokens=MISSING_TOKENS) -> DataFrame:
     """Read headed delimited shipment files (tab-separated by default).
 
-    Columns are bound by header name, not position: the file is read as text,
+    Columns are bound by header name, not position: the file is read as text
+    (spaces around values kept, since codes are compared as written),
     extra columns are dropped, missing-value tokens in the measures become null
     and the measures and ids are cast to the declared types. Text columns keep
     their raw values; token handling for them happens in cleaning."""
     raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     present = set(raw.columns)
     cols = []
     for field in SHIPMENTS.fields:
