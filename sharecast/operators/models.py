@@ -1,8 +1,8 @@
 """Regressors for the share: exact least squares, boosted trees and a random forest.
 
-Least squares is solved from normal equations accumulated by Spark: one pass
-for the means, one for the centred cross-products of the inputs and label.
-Only the (p+1) x (p+1) matrix reaches the driver, where a pseudo-inverse on
+Least squares is solved from normal equations accumulated by Spark: MLlib's
+summarizer (means, variances) and correlation matrix of the inputs and label.
+Only (p+1) x (p+1) numbers reach the driver, where a pseudo-inverse on
 standardised columns gives the minimum-norm solution. Its fitted values are
 the projection of the label onto the inputs' span, which is unique even when
 inputs are collinear or constant, and unchanged by affine rescaling of an input.
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,31 +51,30 @@ class LinearFit:
 
 
 def fit_least_squares(df: DataFrame, features, label: str, rcond: float = 1e-10) -> LinearFit:
-    """Ordinary least squares with an intercept; see the module notes."""
+    """Ordinary least squares with an intercept; see the module notes.
+
+    MLlib's summarizer gives counts, means and variances and its correlation
+    matrix the standardised cross-products, each accumulated per partition with
+    BLAS updates and merged by Spark; the solve uses only those matrices."""
     features = list(features)
     cols = features + [label]
-    x = [F.col(c).cast("double") for c in cols]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)]).first()
-    n = row["n"]
-    means = np.array([row[f"m{i}"] or 0.0 for i in range(len(cols))])
-    centred = [c - F.lit(float(m)) for c, m in zip(x, means)]
-    prods = [F.sum(centred[i] * centred[j]).alias(f"s{i}_{j}")
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    srow = df.agg(*prods).first()
-    k = len(cols)
-    s = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            s[i, j] = s[j, i] = srow[f"s{i}_{j}"] or 0.0
+    vec = VectorAssembler(inputCols=cols, outputCol="_xy", handleInvalid="keep").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    stats = vec.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_xy"))
+                       .alias("s")).first()["s"]
+    n = stats["count"]
     p = len(features)
-    sxx, sxy = s[:p, :p], s[:p, p]
-    scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
-    keep = scale > 0
+    if not n:
+        return LinearFit(features, [0.0] * p, 0.0, [0.0] * p)
+    means = stats["mean"].toArray()
+    sd = np.sqrt(np.clip(stats["variance"].toArray(), 0.0, None))
     beta = np.zeros(p)
-    if n and keep.any():
-        z = sxx[np.ix_(keep, keep)] / np.outer(scale[keep], scale[keep])
-        gz = np.linalg.pinv(z, rcond=rcond) @ (sxy[keep] / scale[keep])
-        beta[keep] = gz / scale[keep]
+    keep = sd[:p] > 0
+    if keep.any() and sd[p] > 0:
+        corr = Correlation.corr(vec, "_xy").first()[0].toArray()
+        rxx = corr[:p, :p][np.ix_(keep, keep)]
+        rxy = corr[:p, p][keep]
+        beta[keep] = (np.linalg.pinv(rxx, rcond=rcond) @ rxy) * sd[p] / sd[:p][keep]
     intercept = float(means[p] - beta @ means[:p])
     return LinearFit(features, [float(b) for b in beta], intercept, [float(m) for m in means[:p]])
 
