@@ -78,12 +78,12 @@ def select_best(metrics: DataFrame, model_order) -> DataFrame:
 def comparison_report(metrics: DataFrame, best: DataFrame, models_compared: int,
                       features_count: int) -> DataFrame:
     """Every model's metrics per split, flagging the winner's rows."""
-    winner = best.select(F.col("model").alias("_winner"))
-    return (metrics.crossJoin(F.broadcast(winner))
-            .withColumn("is_best", F.col("model") == F.col("_winner"))
-            .drop("_winner")
-            .withColumns({"models_compared": F.lit(models_compared).cast("int"),
-                          "features_count": F.lit(features_count).cast("int")}))
+    winner = best.select("model").first()
+    name = winner["model"] if winner else None
+    return metrics.withColumns({
+        "is_best": F.coalesce(F.col("model") == F.lit(name), F.lit(False)),
+        "models_compared": F.lit(models_compared).cast("int"),
+        "features_count": F.lit(features_count).cast("int")})
 
 
 def seeded_sample(df: DataFrame, size: int = 2000, seed: int = 42, keys=GRAIN) -> DataFrame:
