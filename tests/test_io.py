@@ -46,3 +46,13 @@ def test_repeated_keys_are_refused(spark):
     with pytest.raises(ValueError):
         assert_unique(df, ["k", "v"])
     assert assert_unique(df.distinct(), ["k"]).count() == 2
+
+
+def test_quarantined_and_kept_lines_are_exactly_the_input(spark, tables_odd):
+    from sharecast.operators import quality
+    raw = read_shipments(spark, tables_odd)
+    quarantined = quality.quarantined_lines(raw)
+    kept = cleaning.clean_lines(raw)
+    assert quarantined.count() + kept.count() == raw.count()
+    reasons = {r["reason"] for r in quarantined.select("reason").distinct().collect()}
+    assert reasons <= {"null_key", "long_code"}
