@@ -13,9 +13,11 @@ absolute values per input.
 from __future__ import annotations
 
 import json
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,6 +174,8 @@ def mean_abs_shap(rows: DataFrame, nodes: DataFrame, weights, features,
     ``weights`` are the trees' weights in the prediction; ``average`` divides by
     the number of trees (a forest averages its trees)."""
     names = list(features)
+    # ship this module's functions with the task, so workers need no installed package
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     node_rows = [tuple(r) for r in nodes.select(
         "tree", "id", "feature", "threshold", "left", "right", "cover", "value").collect()]
     scale = 1.0 / len(weights) if average else 1.0
