@@ -13,11 +13,11 @@ keeping a skew-split sort-merge join above it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharecast import ROUTE
-from sharecast.functions.columns import finite_or, month_index, ratio_if_positive
+from sharecast.functions.columns import finite_or, ratio_if_positive
 from sharecast.operators.panel import by_route, market_window, route_window, series_window
 
 KEYS = ("product", "origin_city", "destination_city", "date")
@@ -215,11 +215,3 @@ def feature_panel(panel: DataFrame, fill_zero: bool = True) -> DataFrame:
         out = out.fillna(0, subset=["weight_share_ma3", "active_count_ma3"]).fillna(
             0.0, subset=[c for c, t in out.dtypes if t == "double"])
     return out
-
-
-def month_offset_value(df: DataFrame, value: str, partition, months: int) -> DataFrame:
-    """Value of ``value`` exactly ``months`` calendar months away within ``partition``
-    (negative = earlier), as column ``_offset``; null when that month has no row."""
-    w = (Window.partitionBy(*partition).orderBy(month_index("date"))
-         .rangeBetween(months, months))
-    return df.withColumn("_offset", F.first(value).over(w))

@@ -16,9 +16,6 @@ from sharecast import MEASURES
 from sharecast.functions.columns import MISSING_TOKENS, month_start, nan_to_null, null_tokens
 from sharecast.operators.cleaning import KEY_TEXT, quarantine_reason
 
-TYPED_COLUMNS = ("shipment_id", "batch_id", "product", "origin_city", "destination_city", "date",
-                 *MEASURES, "loaded_at")
-
 DEDUPED_COLUMNS = ("shipment_id", "batch_id", "awb", "product", "origin_city", "destination_city",
                    "date", *MEASURES, "pieces", "loaded_at")
 

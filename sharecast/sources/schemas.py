@@ -65,9 +65,3 @@ TABLES = {
     "stations": STATIONS,
     "products": PRODUCTS,
 }
-
-# Columns the share computation needs from a shipment line.
-SHIPMENT_CORE = (
-    "product", "origin_city", "destination_city", "date",
-    "benchmark_actual_weight", "benchmark_chargeable_weight", "benchmark_revenue",
-)

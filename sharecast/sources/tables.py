@@ -115,14 +115,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its filesystem (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
