@@ -199,3 +199,20 @@ def test_panel_plans_stay_in_the_jvm_and_partitioned(spark, tables_small):
             # only a key-less global aggregate may gather into one partition
             if "Exchange SinglePartition" in line:
                 assert "HashAggregate(keys=[]" in lines[i + 1], lines[i + 1]
+
+
+def test_approximate_quartile_edges_stay_within_rank_tolerance(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    panel = fo.route_characteristics(build_panel(spark, tables))
+    approx = {r["date"]: r["_edges"] for r in fo.size_quartile_edges(panel, 10000).collect()}
+    volumes = {}
+    for r in panel.select("date", "route_total_volume").collect():
+        volumes.setdefault(r["date"], []).append(r["route_total_volume"])
+    for month, vals in volumes.items():
+        vals = sorted(vals)
+        n = len(vals)
+        for p, edge in zip((0.25, 0.5, 0.75), approx[month]):
+            below = sum(1 for v in vals if v < edge)
+            upto = sum(1 for v in vals if v <= edge)
+            pos = p * (n - 1)
+            assert below - 0.01 * n <= pos <= upto - 1 + 0.01 * n, (month, p, edge)
