@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharecast import MARKET, ROUTE, SERIES
+from sharecast.operators import features as fo
 from sharecast.operators import panel as panel_ops
 from sharecast.operators.panel import series_window
 from sharecast.operators.ranking import global_rank, leader_of
@@ -188,6 +189,22 @@ def route_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where((F.col("entries") > 0) | (F.col("exits") > 0)))
 
 
+def revenue_yield_trend(spark: SparkSession, tables_dir: str,
+                        erosion: float = 0.1) -> DataFrame:
+    """Revenue per billed kilogram of each series against its previous panel row.
+
+    yield_change is the relative change (null on a series' first row or when the
+    previous yield is not positive); eroding flags a drop of more than ``erosion``
+    (10% by default). The series window reuses the panel's route partitioning."""
+    panel = fo.yield_ratios(build_panel(spark, tables_dir))
+    prev = F.lag("revenue_per_chargeable_kg").over(series_window())
+    change = F.when(prev > 0, F.col("revenue_per_chargeable_kg") / prev - F.lit(1.0))
+    return (panel.withColumns({"previous_yield": prev, "yield_change": change})
+            .withColumn("eroding", F.coalesce(F.col("yield_change") < F.lit(-erosion), F.lit(False)))
+            .select("product", *ROUTE, "date", "revenue_per_chargeable_kg", "previous_yield",
+                    "yield_change", "eroding"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -306,3 +323,22 @@ SELECT * FROM (
   FROM panel GROUP BY origin_city, destination_city, date)
 WHERE entries > 0 OR exits > 0
 """
+
+REVENUE_YIELD_TREND_SQL = SHARE_PANEL_CTES + """,
+yields AS (
+  SELECT product, origin_city, destination_city, date,
+         CASE WHEN benchmark_chargeable_weight > 0
+              THEN benchmark_revenue / benchmark_chargeable_weight ELSE 0.0 END AS revenue_per_chargeable_kg
+  FROM panel
+),
+with_prev AS (
+  SELECT *, lag(revenue_per_chargeable_kg) OVER (
+           PARTITION BY origin_city, destination_city, product ORDER BY date) AS previous_yield
+  FROM yields
+)
+SELECT product, origin_city, destination_city, date, revenue_per_chargeable_kg, previous_yield,
+       CASE WHEN previous_yield > 0 THEN revenue_per_chargeable_kg / previous_yield - 1 END AS yield_change,
+       coalesce(CASE WHEN previous_yield > 0
+                     THEN revenue_per_chargeable_kg / previous_yield - 1 < -0.1 END, FALSE) AS eroding
+FROM with_prev
+"""
