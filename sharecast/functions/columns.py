@@ -25,16 +25,19 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
-def month_start(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
-    """Parse a day as text and truncate it to the first day of its month.
-
-    A non-null text that is not a valid day fails the job, whatever the
-    session's ANSI setting."""
+def strict_day(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
+    """Parse a day as text; a non-null text that is not a valid day fails the job,
+    whatever the session's ANSI setting."""
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.try_to_date(text, fmt)
-    checked = F.when(text.isNotNull() & parsed.isNull(),
-                     F.raise_error(F.concat(F.lit("invalid day: "), text))).otherwise(parsed)
-    return F.trunc(checked, "month")
+    return F.when(text.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("invalid day: "), text))).otherwise(parsed)
+
+
+def month_start(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
+    """Parse a day as text (strictly, see ``strict_day``) and truncate it to the
+    first day of its month."""
+    return F.trunc(strict_day(text, fmt), "month")
 
 
 def ratio_if_positive(num: Column | str, den: Column | str) -> Column:

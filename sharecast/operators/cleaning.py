@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharecast import MEASURES
-from sharecast.functions.columns import MISSING_TOKENS, month_start, nan_to_null, null_tokens
+from sharecast.functions.columns import (MISSING_TOKENS, month_start, nan_to_null, null_tokens,
+                                         strict_day)
 
 KEY_TEXT = ("product", "origin_city", "destination_city", "date")
 
@@ -35,18 +36,21 @@ def long_code_fault(max_code_len: int = 3) -> Column:
 
 
 def clean_lines(shipments: DataFrame, max_code_len: int = 3, date_format: str = "yyyy-MM-dd",
-                tokens=MISSING_TOKENS) -> DataFrame:
+                tokens=MISSING_TOKENS, carry=(), keep_day: bool = False) -> DataFrame:
     """Keep lines usable for share calculation, projected to key and measures.
 
     Repeats are kept (they count). The projection happens first so the parquet
-    scan reads only the seven needed columns; the key filters are pushed to the
-    scan as ``IsNotNull`` predicates."""
-    raw = shipments.select(*KEY_TEXT, *MEASURES).where(
+    scan reads only the seven needed columns (plus the raw columns named in
+    ``carry``); the key filters are pushed to the scan as ``IsNotNull``
+    predicates. ``keep_day`` also keeps the parsed day as ``day``."""
+    raw = shipments.select(*KEY_TEXT, *MEASURES, *carry).where(
         F.col("product").isNotNull() & F.col("origin_city").isNotNull()
         & F.col("destination_city").isNotNull() & F.col("date").isNotNull())
     df = null_missing_tokens(raw, tokens)
-    return (df.where(~null_key_fault() & ~long_code_fault(max_code_len))
-              .withColumn("date", month_start("date", date_format)))
+    clean = df.where(~null_key_fault() & ~long_code_fault(max_code_len))
+    if keep_day:
+        clean = clean.withColumn("day", strict_day("date", date_format))
+    return clean.withColumn("date", month_start("date", date_format))
 
 
 def quarantine_reason(max_code_len: int = 3, tokens=MISSING_TOKENS) -> Column:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sharecast.operators import quality
+from sharecast.operators import cleaning, quality
 from sharecast.plans.panel_jobs import MISSING_TOKENS_SQL as _TOKENS
 from sharecast.sources.tables import output_path, read_shipments, read_table, require_rows, write_table
 
@@ -46,6 +47,29 @@ def apply_shipment_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return write_table(live, output_path(spark, "shipments_live"))
 
 
+def late_line_summary(spark: SparkSession, tables_dir: str, late_days: int = 31) -> DataFrame:
+    """Per load, the clean lines that arrived more than ``late_days`` days after
+    their shipment day: how many, their flown weight and the months they reopen.
+
+    Late lines change closed months and the trailing history after them, so
+    this sizes the recomputation each load causes. Two-level aggregation (load
+    and month, then load) counts the months without a distinct aggregate."""
+    clean = cleaning.clean_lines(read_shipments(spark, tables_dir), carry=("batch_id", "loaded_at"),
+                                 keep_day=True)
+    late = F.datediff(F.to_date("loaded_at"), F.col("day")) > late_days
+    per_month = (clean.withColumn("_late", late)
+                 .groupBy("batch_id", "date")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      F.count(F.when(F.col("_late"), F.lit(1))).alias("late_n"),
+                      F.sum(F.when(F.col("_late"), F.col("benchmark_actual_weight"))).alias("late_w")))
+    return per_month.groupBy("batch_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum("late_n").alias("late_lines"),
+        F.coalesce(F.sum("late_w"), F.lit(0.0)).alias("late_weight"),
+        F.min(F.when(F.col("late_n") > 0, F.col("date"))).alias("earliest_late_month"),
+        F.count(F.when(F.col("late_n") > 0, F.lit(1))).alias("months_reopened"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
@@ -136,3 +160,31 @@ LEFT JOIN last_c lc USING (shipment_id)
 LEFT JOIN last_r lr USING (shipment_id)
 WHERE coalesce(s.deleted, 0) = 0
 """
+
+LATE_LINE_SUMMARY_SQL = f"""
+WITH keyed AS (
+  SELECT batch_id, loaded_at, benchmark_actual_weight,
+    CASE WHEN product IN ({_TOKENS}) THEN NULL ELSE product END AS product,
+    CASE WHEN origin_city IN ({_TOKENS}) THEN NULL ELSE origin_city END AS origin_city,
+    CASE WHEN destination_city IN ({_TOKENS}) THEN NULL ELSE destination_city END AS destination_city,
+    CASE WHEN date IN ({_TOKENS}) THEN NULL ELSE date END AS day_text
+  FROM shipments
+),
+clean AS (
+  SELECT batch_id, loaded_at, CASE WHEN isnan(benchmark_actual_weight) THEN NULL
+                                   ELSE benchmark_actual_weight END AS w,
+         CAST(strptime(day_text, '%Y-%m-%d') AS DATE) AS day
+  FROM keyed
+  WHERE product IS NOT NULL AND origin_city IS NOT NULL AND destination_city IS NOT NULL
+    AND day_text IS NOT NULL AND length(origin_city) <= 3 AND length(destination_city) <= 3
+),
+flagged AS (
+  SELECT *, date_diff('day', day, CAST(loaded_at AS DATE)) > 31 AS late,
+         CAST(date_trunc('month', day) AS DATE) AS month FROM clean
+)
+SELECT batch_id, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+       coalesce(sum(w) FILTER (WHERE late), 0.0) AS late_weight,
+       min(month) FILTER (WHERE late) AS earliest_late_month,
+       count(DISTINCT month) FILTER (WHERE late) AS months_reopened
+FROM flagged GROUP BY batch_id
+"""
