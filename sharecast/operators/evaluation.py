@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharecast import GRAIN
@@ -119,7 +119,11 @@ def early_stop(losses, patience: int = 50) -> tuple[int, int]:
 
 
 def top_k(importances: DataFrame, k: int = 5) -> DataFrame:
-    """The k largest importances, largest first, ties by feature name."""
-    w = Window.orderBy(F.desc("importance"), "feature")
-    return importances.orderBy(F.desc("importance"), "feature").limit(k) \
-        .withColumn("rank", F.row_number().over(w).cast("int"))
+    """The k largest importances, largest first (ties by feature name), numbered.
+
+    Spark keeps the top k per partition and merges them; only k rows come back
+    to be numbered."""
+    rows = importances.orderBy(F.desc("importance"), "feature").limit(k).collect()
+    return importances.sparkSession.createDataFrame(
+        [(i + 1, r["feature"], r["importance"]) for i, r in enumerate(rows)],
+        "rank int, feature string, importance double")
