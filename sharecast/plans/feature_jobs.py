@@ -1,8 +1,9 @@
 """Jobs that add features to the share panel, and next-month labels.
 
 The panel is checkpointed once (into the session's shared checkpoint folder)
-when a job reads it more than once; the checkpoint keeps its route
-partitioning, so the feature windows that follow do not shuffle again.
+when a job reads it more than once. A job running several route windows over it
+repartitions it by route once, so all those windows share that one shuffle;
+cross-route aggregates read the checkpoint directly.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from sharecast import GRAIN, MARKET, ROUTE, SERIES
 from sharecast.functions.columns import finite_or, month_index
 from sharecast.operators import features as fo
+from sharecast.operators.panel import by_route
 from sharecast.plans.panel_jobs import SHARE_PANEL_CTES, build_panel
 from sharecast.sources.tables import checkpoint
 
@@ -32,7 +34,7 @@ def revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonality_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar month, quarter, running month index and three-row rolling means."""
-    panel = checkpointed_panel(spark, tables_dir)
+    panel = by_route(checkpointed_panel(spark, tables_dir))
     return fo.seasonality(fo.revenue_share(panel)).select(
         *KEYS, "month", "quarter", "t", "ma3_share_wt", "ma3_share_rev", "ma3_revenue")
 
@@ -70,8 +72,8 @@ def product_avg_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peer_share_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly route-size quartiles and each product's share against its peers."""
     panel = checkpointed_panel(spark, tables_dir)
-    with_volume = fo.route_characteristics(panel)
-    return fo.peer_share(fo.peer_comparison(with_volume)).select(
+    with_volume = fo.route_characteristics(by_route(panel))
+    return fo.peer_share(fo.peer_comparison(with_volume, source=panel)).select(
         *KEYS, "route_total_volume", "route_size_quartile", "similar_routes_performance",
         "share_vs_peers")
 
@@ -83,7 +85,7 @@ def approx_route_size_quartile(spark: SparkSession, tables_dir: str,
     ``percentile_approx`` keeps a bounded sketch per month; its rank error is at
     most n / accuracy (1e-4 of the month's rows by default)."""
     panel = checkpointed_panel(spark, tables_dir)
-    return fo.peer_comparison(fo.route_characteristics(panel), accuracy).select(
+    return fo.peer_comparison(fo.route_characteristics(by_route(panel)), accuracy, panel).select(
         *KEYS, "route_total_volume", "route_size_quartile")
 
 
