@@ -168,35 +168,49 @@ def ensemble_shap(trees, weights, x: np.ndarray) -> np.ndarray:
 
 
 def mean_abs_shap(rows: DataFrame, nodes: DataFrame, weights, features,
-                  average: bool = False) -> DataFrame:
+                  average: bool = False, tree_groups: int | None = None) -> DataFrame:
     """Mean absolute SHAP value per input over ``rows``.
 
     ``weights`` are the trees' weights in the prediction; ``average`` divides by
-    the number of trees (a forest averages its trees)."""
+    the number of trees (a forest averages its trees). The work is split by
+    tree, not by row: TreeSHAP's cost grows with the trees, and ``rows`` is a
+    bounded attribution sample. Each of ``tree_groups`` tasks explains all rows
+    with its share of the trees; Spark then adds the groups' values per row and
+    input and averages their absolute values."""
     names = list(features)
+    spark = rows.sparkSession
     # ship this module's functions with the task, so workers need no installed package
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     node_rows = [tuple(r) for r in nodes.select(
         "tree", "id", "feature", "threshold", "left", "right", "cover", "value").collect()]
     scale = 1.0 / len(weights) if average else 1.0
-    payload = json.dumps({"nodes": node_rows, "weights": [w * scale for w in weights]})
-    spark = rows.sparkSession
+    groups = max(1, min(len(weights), tree_groups or spark.sparkContext.defaultParallelism))
+    payload = json.dumps({"nodes": node_rows, "weights": [w * scale for w in weights],
+                          "groups": groups})
     shared = spark.sparkContext.broadcast(payload)
 
     def per_batch(batches):
         spec = json.loads(shared.value)
         trees = _trees_from_rows(spec["nodes"])
+        step = spec["groups"]
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            phi = ensemble_shap(trees, spec["weights"], x)
-            yield pd.DataFrame({"feature": np.repeat(np.array(names)[None, :], len(x), 0).ravel(),
-                                "abs_shap": np.abs(phi).ravel()})
-
-    schema = "feature string, abs_shap double"
-    contributions = rows.select(*names).mapInPandas(per_batch, schema)
-    means = contributions.groupBy("feature").agg(F.avg("abs_shap").alias("importance"))
+            for g, part in pdf.groupby("_g"):
+                mine = list(range(int(g), len(trees), step))
+                if part.empty or not mine:
+                    continue
+                x = part[names].to_numpy(dtype=float)
+                phi = ensemble_shap([trees[i] for i in mine], [spec["weights"][i] for i in mine], x)
+                yield pd.DataFrame({
+                    "_rid": np.repeat(part["_rid"].to_numpy(), len(names)),
+                    "feature": np.tile(np.array(names), len(x)),
+                    "phi": phi.ravel()})
+
+    numbered = rows.select(*names).withColumn("_rid", F.monotonically_increasing_id())
+    spread = (numbered.withColumn("_g", F.explode(F.array(*[F.lit(i) for i in range(groups)])))
+              .repartition(groups, "_g"))
+    contributions = spread.mapInPandas(per_batch, "_rid long, feature string, phi double")
+    per_row = contributions.groupBy("_rid", "feature").agg(F.sum("phi").alias("phi"))
+    means = per_row.groupBy("feature").agg(F.avg(F.abs("phi")).alias("importance"))
     index = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string")
     return index.join(means, "feature", "left").select(
         "feature", F.coalesce("importance", F.lit(0.0)).alias("importance"), "position")

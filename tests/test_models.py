@@ -158,3 +158,20 @@ def test_early_stopping_rule():
     losses = [5.0, 4.0, 3.0] + [3.5] * 60
     assert ev.early_stop(losses, 50) == (3, 53)
     assert ev.early_stop([3.0, 2.0, 1.0], 50) == (3, 3)
+
+
+def test_mean_abs_shap_is_the_same_for_any_split_of_the_trees(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(120, 3))
+    y = x[:, 0] - 2 * x[:, 1] * (x[:, 2] > 0)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)],
+                               "a double, b double, c double, label double")
+    model = mo.boosted_trees(maxIter=7, maxDepth=3).fit(mo.assemble(df, ["a", "b", "c"]))
+    nodes, weights = ex.node_table(spark, model)
+    trees = ex._trees_from_rows([tuple(r) for r in nodes.select(
+        "tree", "id", "feature", "threshold", "left", "right", "cover", "value").collect()])
+    want = np.abs(ex.ensemble_shap(trees, weights, x)).mean(axis=0)
+    for groups in (1, 3, 7):
+        got = {r["feature"]: r["importance"]
+               for r in ex.mean_abs_shap(df, nodes, weights, ["a", "b", "c"], tree_groups=groups).collect()}
+        assert np.allclose([got["a"], got["b"], got["c"]], want, atol=1e-12), groups
