@@ -32,7 +32,7 @@ from sharecast.operators.scaling import DomainScaler, FittedScaler
 from sharecast.plans.feature_jobs import _FEATURE_CTES, checkpointed_panel, next_month_label_frame
 from sharecast.plans.panel_jobs import build_panel
 from sharecast.plans.report_jobs import top_product_per_route
-from sharecast.sources.tables import checkpoint, output_path
+from sharecast.sources.tables import checkpoint, output_path, write_table
 
 KEYS = list(GRAIN)
 PREDICTION_MONTH = dt.date(2025, 2, 1)
@@ -208,8 +208,15 @@ def compare(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metrics of the three regressors on every split, with the winner marked."""
+    """Metrics of the three regressors on every split, with the winner marked.
+
+    The winner is also explained: its importances (SHAP values on the
+    attribution sample, or native ones without validation rows) are written as
+    the ``winner_importance`` table."""
     run = compare(spark, tables_dir)
+    explained = winner_importance(spark, run).select("feature", "importance").withColumn(
+        "model", F.lit(run.winner))
+    write_table(explained, output_path(spark, "winner_importance"))
     best = spark.createDataFrame([(run.winner, run.split_used)], "model string, split_used string")
     return ev.comparison_report(run.metrics, best, len(run.models), len(run.inputs))
 
