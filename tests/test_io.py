@@ -56,3 +56,13 @@ def test_quarantined_and_kept_lines_are_exactly_the_input(spark, tables_odd):
     assert quarantined.count() + kept.count() == raw.count()
     reasons = {r["reason"] for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"null_key", "long_code"}
+
+
+def test_uri_paths_missing_inputs_and_empty_input(spark, tables_small):
+    from sharecast.sources.tables import read_table, require_rows
+    by_uri = read_table(spark, "file://" + tables_small, "stations")
+    assert by_uri.count() == read_table(spark, tables_small, "stations").count() > 0
+    with pytest.raises(Exception):
+        read_table(spark, os.path.join(tables_small, "no-such-folder"), "shipments").count()
+    with pytest.raises(ValueError):
+        require_rows(read_shipments(spark, tables_small).limit(0), "shipments")
