@@ -4,9 +4,9 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer; over a whole column that is one task holding the column.
 Here a first aggregate finds, per column, the count and approximate values
 just below and above each target rank (``percentile_approx``, rank error at
-most n / accuracy). A second aggregate counts the values below each lower edge
-and gathers the distinct values between the edges with their counts; only those
-few pairs reach the driver, where the exact order statistics are read off. If an
+most n / accuracy). A second, grouped pass counts the values below each lower
+edge and gathers the distinct values between the edges with their counts; only
+those few pairs reach the driver, where the exact order statistics are read off. If an
 approximate edge misses its rank, the bracket widens to the column's ends and
 the pass repeats.
 
@@ -63,6 +63,12 @@ def _targets(n: int, p: float):
 
 
 def _resolve(df: DataFrame, columns, probs, stats, attempts: int = 2) -> None:
+    """Exact order statistics from one grouped pass per attempt.
+
+    Each value is tagged once per pending (column, quantile): values below the
+    bracket count under a single "below" key, values inside keep their own key,
+    values above are dropped. Grouping gives the rank offset and the (value,
+    count) pairs of every bracket at once."""
     long = _long_form(df, columns)
     for c in columns:
         stats[c]["quantiles"] = [None] * len(probs)
@@ -73,25 +79,28 @@ def _resolve(df: DataFrame, columns, probs, stats, attempts: int = 2) -> None:
         if attempt > 0:
             for c, i in pending:
                 stats[c]["brackets"][i] = (stats[c]["min"], stats[c]["max"])
-        below_aggs = []
-        in_any = F.lit(False)
+        tags = []
         for c, i in pending:
             lo, hi = stats[c]["brackets"][i]
-            is_c = F.col("column_name") == c
-            below_aggs.append(F.count(F.when(is_c & (F.col("value") < lo), 1)).alias(f"b{c}__{i}"))
-            in_any = in_any | (is_c & F.col("value").between(lo, hi))
-        below = long.agg(*below_aggs).first()
-        pairs = (long.where(in_any).groupBy("column_name", "value")
-                 .agg(F.count(F.lit(1)).alias("cnt")).collect())
-        by_col = {}
-        for r in pairs:
-            by_col.setdefault(r["column_name"], []).append((r["value"], r["cnt"]))
+            mine = F.col("column_name") == c
+            tags.append(F.when(mine & (F.col("value") <= hi), F.struct(
+                F.lit(i).alias("q"), (F.col("value") < lo).alias("below"),
+                F.when(F.col("value") >= lo, F.col("value")).alias("v"))))
+        tagged = (long.select("column_name", F.explode(F.array(*tags)).alias("t"))
+                  .where(F.col("t").isNotNull()).select("column_name", "t.*"))
+        groups = tagged.groupBy("column_name", "q", "below", "v").agg(F.count(F.lit(1)).alias("cnt"))
+        below, pairs = {}, {}
+        for r in groups.collect():
+            key = (r["column_name"], r["q"])
+            if r["below"]:
+                below[key] = r["cnt"]
+            else:
+                pairs.setdefault(key, []).append((r["v"], r["cnt"]))
         unresolved = []
         for c, i in pending:
-            lo, hi = stats[c]["brackets"][i]
-            vals = sorted(v for v in by_col.get(c, []) if lo <= v[0] <= hi)
+            vals = sorted(pairs.get((c, i), []))
             pos, k0, k1 = _targets(stats[c]["non_null"], probs[i])
-            start = below[f"b{c}__{i}"]
+            start = below.get((c, i), 0)
             v0, v1 = _order_stat(vals, start, k0), _order_stat(vals, start, k1)
             if v0 is None or v1 is None:
                 unresolved.append((c, i))
