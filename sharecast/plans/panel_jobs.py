@@ -34,9 +34,10 @@ def build_panel(spark: SparkSession, tables_dir: str, market_size: float = MARKE
 def share_panel(spark: SparkSession, tables_dir: str, market_size: float = MARKET_SIZE,
                 trend_threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Each product's monthly weight share of each route, with trailing history
-    and a trend label, written as the ``share_panel`` table and read back."""
+    and a trend label, written as the ``share_panel`` table (one folder per month)
+    and read back."""
     panel = build_panel(spark, tables_dir, market_size, trend_threshold)
-    return write_table(panel, output_path(spark, "share_panel"))
+    return write_table(panel, output_path(spark, "share_panel"), partition_by=["date"])
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

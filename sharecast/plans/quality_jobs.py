@@ -11,11 +11,13 @@ from sharecast.sources.tables import output_path, read_shipments, read_table, re
 
 
 def ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed copy of every raw line, written as the ``shipments_typed`` table.
+    """Typed copy of every raw line, written as the ``shipments_typed`` table,
+    one folder per shipment month.
 
     Fails on empty input and on a day text that is neither missing nor valid."""
     raw = require_rows(read_shipments(spark, tables_dir), "shipments")
-    return write_table(quality.typed_lines(raw), output_path(spark, "shipments_typed"))
+    return write_table(quality.typed_lines(raw), output_path(spark, "shipments_typed"),
+                       partition_by=["date"])
 
 
 def quarantine_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,12 +98,18 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as parquet, replacing what was there, and return it read back.
 
     Reading back cuts the lineage, so later stages restart from the written
-    files rather than recomputing the plan after a lost executor."""
+    files rather than recomputing the plan after a lost executor. With
+    ``partition_by`` the table gets one folder per value (readers filtering on
+    it skip the other folders); it is read back with its own schema and column
+    order."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read
+    if partition_by:
+        back = back.schema(df.schema)
+    return back.parquet(path).select(*df.columns)
 
 
 def local_path(uri: str) -> str:
