@@ -40,6 +40,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
@@ -58,12 +63,29 @@ class SnapshotTable:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def _marker(self, version: int) -> str:
+        return f"{self._commits}/{version:010d}.json"
+
     def latest(self) -> dict | None:
-        """The commit marker of the highest committed version, or None."""
-        names = sorted(n for n in list_names(self.spark, self._commits) if n.endswith(".json"))
-        if not names:
+        """The commit marker of the highest committed version, or None.
+
+        A pointer file names the last published version, so a long-lived table
+        is not listed on every read; markers after it (a crash between marker
+        and pointer) are found by probing the next version numbers. Without a
+        pointer the commit folder is listed once."""
+        version = None
+        pointer = f"{self._commits}/_latest"
+        if exists(self.spark, pointer):
+            version = int(read_text(self.spark, pointer).strip())
+        else:
+            names = sorted(n for n in list_names(self.spark, self._commits) if n.endswith(".json"))
+            if names:
+                version = int(names[-1].split(".")[0])
+        if version is None:
             return None
-        return json.loads(read_text(self.spark, f"{self._commits}/{names[-1]}"))
+        while exists(self.spark, self._marker(version + 1)):
+            version += 1
+        return json.loads(read_text(self.spark, self._marker(version)))
 
     def read(self, name: str) -> DataFrame | None:
         """Table ``name`` of the latest committed version."""
@@ -81,7 +103,8 @@ class SnapshotTable:
     def publish(self, version: int, folders: dict, **info) -> dict:
         """Write the marker that makes staged folders the committed version."""
         marker = {"version": version, "tables": folders, **info}
-        write_text(self.spark, f"{self._commits}/{version:010d}.json", json.dumps(marker))
+        write_text(self.spark, self._marker(version), json.dumps(marker))
+        write_text(self.spark, f"{self._commits}/_latest", str(version))
         return marker
 
     def commit(self, version: int, tables: dict, **info) -> dict:
