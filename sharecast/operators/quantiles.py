@@ -29,9 +29,7 @@ def _long_form(df: DataFrame, columns) -> DataFrame:
     return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
 
 
-def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 10000):
-    """Per column: dict(min, max, non_null, quantiles=[...]) with exact quantiles."""
-    columns = list(columns)
+def _bracket_pass(df: DataFrame, columns, probs, accuracy: int):
     margin = 2.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
@@ -43,13 +41,28 @@ def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int
                  F.percentile_approx(x, lo_p + hi_p, accuracy).alias(f"{c}__edges")]
     first = df.agg(*aggs).first()
     stats = {}
+    k = len(probs)
     for c in columns:
-        n = first[f"{c}__n"]
         edges = first[f"{c}__edges"] or []
-        k = len(probs)
-        stats[c] = {"min": first[f"{c}__min"], "max": first[f"{c}__max"], "non_null": n,
+        stats[c] = {"min": first[f"{c}__min"], "max": first[f"{c}__max"],
+                    "non_null": first[f"{c}__n"],
                     "brackets": [(edges[i], edges[k + i]) if edges else (None, None)
                                  for i in range(k)]}
+    return stats
+
+
+def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 10000,
+                 max_bracket: int = 200_000):
+    """Per column: dict(min, max, non_null, quantiles=[...]) with exact quantiles.
+
+    A bracket holds about 4 * n / accuracy values; when that would exceed
+    ``max_bracket`` the brackets are estimated once more with a proportionally
+    higher accuracy, so what reaches the driver stays bounded as n grows."""
+    columns = list(columns)
+    stats = _bracket_pass(df, columns, probs, accuracy)
+    largest = max((s["non_null"] or 0) for s in stats.values()) if stats else 0
+    if 4 * largest / accuracy > max_bracket:
+        stats = _bracket_pass(df, columns, probs, int(math.ceil(4 * largest / max_bracket)))
     _resolve(df, columns, probs, stats)
     for c in columns:
         stats[c].pop("brackets")

@@ -216,3 +216,11 @@ def test_approximate_quartile_edges_stay_within_rank_tolerance(spark):
             upto = sum(1 for v in vals if v <= edge)
             pos = p * (n - 1)
             assert below - 0.01 * n <= pos <= upto - 1 + 0.01 * n, (month, p, edge)
+
+
+def test_exact_quantiles_with_a_tight_bracket_bound(spark):
+    rng = np.random.default_rng(12)
+    vals = rng.normal(size=4000)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    st = column_stats(df, ["v"], accuracy=50, max_bracket=20)["v"]
+    assert np.allclose(st["quantiles"], np.quantile(vals, [0.25, 0.5, 0.75]), atol=1e-12)
