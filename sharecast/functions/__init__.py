@@ -1,0 +1 @@
+"""Column expressions shared by the operators; all are built-in Spark functions."""
