@@ -17,7 +17,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -330,16 +330,21 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 
 def predict_share(spark: SparkSession, tables_dir: str,
-                  target_month: dt.date = PREDICTION_MONTH) -> DataFrame:
+                  target_month: dt.date = PREDICTION_MONTH,
+                  scale_at_predict: bool = True) -> DataFrame:
     """Next-month share per product and route from the winning model, as a fraction.
 
     The scoring rows are scaled with the fitted scaler before scoring, and the
-    prediction is mapped back from the scaled share axis."""
+    prediction is mapped back from the scaled share axis. ``scale_at_predict=False``
+    scores the unscaled rows and returns the raw model output instead (a model
+    trained on scaled inputs then sees inputs in other units, so its output has
+    no share meaning; kept for comparison with runs made that way)."""
     run = compare(spark, tables_dir)
     future = fc.future_frame(run.features, target_month)
-    scored = _prediction_frame(run, run.winner,
-                               mo.assemble(run.scaler.transform(future), run.inputs))
-    pred = run.scaler.inverse("weight_share", F.col("prediction"))
+    rows = run.scaler.transform(future) if scale_at_predict else future
+    scored = _prediction_frame(run, run.winner, mo.assemble(rows, run.inputs))
+    pred = (run.scaler.inverse("weight_share", F.col("prediction")) if scale_at_predict
+            else F.col("prediction"))
     return scored.select(*KEYS, "source_date", pred.alias("pred_share"),
                          F.lit(run.winner).alias("model"))
 
@@ -369,9 +374,12 @@ def next_month_share_model(spark: SparkSession, tables_dir: str, boosted: dict |
 
     Each row's label is its series' share in the next month (rows whose route
     has no panel row then are dropped); rows are split by the label's month,
-    the scaler is fitted on training rows only, and metrics are reported in
-    share units, with the winner marked."""
+    route age is counted to the row's month, the scaler is fitted on training
+    rows only, and metrics are reported in share units, with the winner marked."""
     feats = feature_frame(spark, tables_dir)
+    # a route's age to date: its span over the whole panel would reveal later months
+    first_month = F.min("date").over(Window.partitionBy(*ROUTE))
+    feats = feats.withColumn("route_maturity", F.datediff("date", first_month) / F.lit(30.0))
     labelled = next_month_label_frame(feats).where(F.col("next_share").isNotNull())
     labelled = ev.temporal_split(labelled, date_col="label_month")
     scaler = DomainScaler().fit(labelled.where(F.col("split") == "train"))
