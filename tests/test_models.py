@@ -175,3 +175,13 @@ def test_mean_abs_shap_is_the_same_for_any_split_of_the_trees(spark):
         got = {r["feature"]: r["importance"]
                for r in ex.mean_abs_shap(df, nodes, weights, ["a", "b", "c"], tree_groups=groups).collect()}
         assert np.allclose([got["a"], got["b"], got["c"]], want, atol=1e-12), groups
+
+
+def test_next_month_model_reports_every_model_and_one_winner(spark, tables_small):
+    from sharecast.plans.model_jobs import next_month_share_model
+    rows = next_month_share_model(spark, tables_small, boosted={"maxIter": 3},
+                                  forest={"numTrees": 3}).collect()
+    assert {r["model"] for r in rows} == set(mo.MODEL_ORDER)
+    assert len({r["model"] for r in rows if r["is_best"]}) == 1
+    assert all(math.isfinite(r["rmse"]) and r["samples"] > 0 for r in rows)
+    assert all(r["models_compared"] == 3 and r["features_count"] == 26 for r in rows)
