@@ -368,14 +368,15 @@ def write_forecast_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(out)
 
 
-def next_month_share_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
-                           forest: dict | None = None) -> DataFrame:
-    """The three regressors trained to predict next calendar month's share.
-
-    Each row's label is its series' share in the next month (rows whose route
-    has no panel row then are dropped); rows are split by the label's month,
-    route age is counted to the row's month, the scaler is fitted on training
-    rows only, and metrics are reported in share units, with the winner marked."""
+def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                    forest: dict | None = None):
+    """Fit (or reuse) the next-calendar-month models; returns (scores, metrics)."""
+    boosted = dict(boosted or {})
+    forest = dict(forest or {})
+    key = ("next_month", spark.sparkContext.applicationId, tables_dir,
+           tuple(sorted(boosted.items())), tuple(sorted(forest.items())))
+    if key in _RUNS:
+        return _RUNS[key]
     feats = feature_frame(spark, tables_dir)
     # a route's age to date: its span over the whole panel would reveal later months
     first_month = F.min("date").over(Window.partitionBy(*ROUTE))
@@ -385,13 +386,56 @@ def next_month_share_model(spark: SparkSession, tables_dir: str, boosted: dict |
     scaler = DomainScaler().fit(labelled.where(F.col("split") == "train"))
     scaled = scaler.transform(labelled).withColumn("label", F.col("next_share") * F.lit(100.0))
     scaled = checkpoint(mo.assemble(scaled, fo.MODEL_FEATURES))
-    models = fit_models(scaled.where(F.col("split") == "train"), "label",
-                        dict(boosted or {}), dict(forest or {}))
-    scores = _score(models, scaled, "label").withColumns(
-        {"label": F.col("label") / 100.0, "prediction": F.col("prediction") / 100.0})
-    metrics = _collected_metrics(spark, scores)
+    models = fit_models(scaled.where(F.col("split") == "train"), "label", boosted, forest)
+    parts = []
+    for name, model in models.items():
+        scored = _prediction_frame_for(model, scaled)
+        parts.append(scored.select(F.lit(name).alias("model"), "split", "label_month",
+                                   (F.col("label") / 100.0).alias("label"),
+                                   (F.col("prediction") / 100.0).alias("prediction")))
+    # same-as-last-month baseline in share units (the scaled share is a percentage)
+    parts.append(scaled.select(F.lit("naive").alias("model"), "split", "label_month",
+                               (F.col("label") / 100.0).alias("label"),
+                               (F.col("weight_share") / 100.0).alias("prediction")))
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    scores = checkpoint(scores)
+    metrics = _collected_metrics(spark, scores.where(F.col("model") != "naive").drop("label_month"))
+    _RUNS[key] = (scores, metrics)
+    return _RUNS[key]
+
+
+def _prediction_frame_for(model, frame: DataFrame) -> DataFrame:
+    if isinstance(model, mo.LinearFit):
+        return frame.withColumn("prediction", model.prediction())
+    return model.transform(frame)
+
+
+def next_month_share_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                           forest: dict | None = None) -> DataFrame:
+    """The three regressors trained to predict next calendar month's share.
+
+    Each row's label is its series' share in the next month (rows whose route
+    has no panel row then are dropped); rows are split by the label's month,
+    route age is counted to the row's month, the scaler is fitted on training
+    rows only, and metrics are reported in share units, with the winner marked."""
+    _, metrics = _next_month_run(spark, tables_dir, boosted, forest)
     best = ev.select_best(metrics, mo.MODEL_ORDER)
-    return ev.comparison_report(metrics, best, len(models), len(fo.MODEL_FEATURES))
+    return ev.comparison_report(metrics, best, len(mo.MODEL_ORDER), len(fo.MODEL_FEATURES))
+
+
+def forecast_backtest_by_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                               forest: dict | None = None) -> DataFrame:
+    """Next-month error per label month for each regressor of the next-month model
+    and for the same-as-last-month baseline, in share units: rows, RMSE, MAE."""
+    scores, _ = _next_month_run(spark, tables_dir, boosted, forest)
+    e = F.col("label") - F.col("prediction")
+    return scores.groupBy("model", "label_month").agg(
+        F.first("split").alias("split"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"))
 
 
 # ---------------------------------------------------------------------------

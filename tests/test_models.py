@@ -185,3 +185,28 @@ def test_next_month_model_reports_every_model_and_one_winner(spark, tables_small
     assert len({r["model"] for r in rows if r["is_best"]}) == 1
     assert all(math.isfinite(r["rmse"]) and r["samples"] > 0 for r in rows)
     assert all(r["models_compared"] == 3 and r["features_count"] == 26 for r in rows)
+
+
+def test_backtest_by_month_covers_every_model_and_the_baseline(spark, tables_small):
+    from sharecast.plans.model_jobs import forecast_backtest_by_model
+    rows = forecast_backtest_by_model(spark, tables_small, boosted={"maxIter": 3},
+                                      forest={"numTrees": 3}).collect()
+    assert {r["model"] for r in rows} == set(mo.MODEL_ORDER) | {"naive"}
+    months = {r["label_month"] for r in rows}
+    for m in months:
+        assert {r["model"] for r in rows if r["label_month"] == m} == set(mo.MODEL_ORDER) | {"naive"}
+    assert all(r["rows"] > 0 and r["rmse"] >= r["mae"] - 1e-12 for r in rows)
+
+
+def test_backtest_baseline_equals_the_naive_backtest(spark, tables_small):
+    from sharecast.plans.feature_jobs import naive_forecast_backtest
+    from sharecast.plans.model_jobs import forecast_backtest_by_model
+    got = {r["label_month"]: r for r in forecast_backtest_by_model(
+        spark, tables_small, boosted={"maxIter": 3}, forest={"numTrees": 3}).collect()
+        if r["model"] == "naive"}
+    want = {r["label_month"]: r for r in naive_forecast_backtest(spark, tables_small).collect()}
+    assert got.keys() == want.keys()
+    for m, w in want.items():
+        assert got[m]["rows"] == w["rows"]
+        assert math.isclose(got[m]["rmse"], w["rmse"], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[m]["mae"], w["mae"], rel_tol=1e-9, abs_tol=1e-12)
