@@ -7,7 +7,9 @@ plain SQL over views named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast import MARKET
@@ -15,6 +17,8 @@ from sharecast.functions.columns import MISSING_TOKENS
 from sharecast.operators import cleaning, panel as panel_ops
 from sharecast.sources.tables import output_path, read_shipments, require_rows, write_table
 
+LOG = logging.getLogger("sharecast")
+
 MARKET_SIZE = 25000.0
 TREND_THRESHOLD = 0.02
 
@@ -35,9 +39,21 @@ def share_panel(spark: SparkSession, tables_dir: str, market_size: float = MARKE
                 trend_threshold: float = TREND_THRESHOLD) -> DataFrame:
     """Each product's monthly weight share of each route, with trailing history
     and a trend label, written as the ``share_panel`` table (one folder per month)
-    and read back."""
-    panel = build_panel(spark, tables_dir, market_size, trend_threshold)
-    return write_table(panel, output_path(spark, "share_panel"), partition_by=["date"])
+    and read back.
+
+    The numbers of raw and clean lines are counted while the job runs (observed
+    metrics, no extra pass over the input) and logged."""
+    raw_seen, clean_seen = Observation("raw_lines"), Observation("clean_lines")
+    # counting raw lines means observing below the key filter, so that filter runs in
+    # the scan stage instead of as a row-group pushdown (which only skips all-null groups)
+    raw = require_rows(read_shipments(spark, tables_dir), "shipments").observe(
+        raw_seen, F.count(F.lit(1)).alias("lines"))
+    clean = cleaning.clean_lines(raw).observe(clean_seen, F.count(F.lit(1)).alias("lines"))
+    panel = panel_ops.share_panel(clean, market_size, trend_threshold)
+    written = write_table(panel, output_path(spark, "share_panel"), partition_by=["date"])
+    LOG.info("share panel: %s raw lines, %s clean lines", raw_seen.get.get("lines"),
+             clean_seen.get.get("lines"))
+    return written
 
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
