@@ -54,3 +54,23 @@ def test_history_and_labels_follow_the_rules(spark, a, b, gaps):
                 assert r["weight_share_ma3"] is None
             else:
                 assert abs(r["weight_share_ma3"] - h) < 1e-12
+
+
+values = st.lists(st.one_of(st.none(), st.sampled_from([-2.5, -1.0, 0.0, 0.0, 0.3, 1.0, 7.0]),
+                            st.floats(-100, 100, allow_nan=False)), min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(vals=values, buckets=st.integers(2, 9), descending=st.booleans())
+def test_global_rank_equals_sql_rank_on_random_values(spark, vals, buckets, descending):
+    from sharecast.operators.ranking import global_rank
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
+    got = {r["id"]: r["rk"] for r in global_rank(df, "v", "rk", descending, buckets).collect()}
+    order = "DESC" if descending else "ASC"
+    want = {r["id"]: r["rk"] for r in df.selectExpr(
+        "id", f"CASE WHEN v IS NULL THEN NULL ELSE rank() OVER (ORDER BY v {order}) END AS rk").collect()}
+    nulls_first = not descending   # SQL puts nulls first when ascending; they shift the ranks
+    if nulls_first:
+        n_null = sum(1 for v in vals if v is None)
+        want = {k: (None if v is None else v - n_null) for k, v in want.items()}
+    assert got == want
