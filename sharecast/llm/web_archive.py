@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharecast.sources.tables import read_table, scratch_path
+from sharecast.sources.tables import bounded_broadcast, checkpoint, read_table, scratch_path
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n"
@@ -47,15 +47,16 @@ def record_id(kind: str, page: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000,
-                   id_col: str = "page_id", url: str = "url", html: str = "html") -> None:
+                   id_col: str = "page_id", url: str = "url", html: str = "html",
+                   max_broadcast: int = 1_000_000) -> None:
     """Write a request, a response or revisit, and a metadata record per page to ``path``.
 
     Among equal payloads of at least ``min_revisit_bytes`` bytes the page with the largest
     id holds the payload and the others refer to it. Null html is an empty payload, a null
     url an empty address; line ends inside a url are dropped, as a header cannot hold them.
-    Only (digest, id) pairs are shuffled to find the copies, never the payloads, and one
-    payload shared by very many pages is reduced to its largest id before the shuffle. Files
-    are plain WARC 1.1, written through Spark's text writer, so they reach any storage that
+    Copies are found from (digest, id) pairs, and one payload shared by very many pages is
+    reduced to its largest id before the shuffle. Payloads themselves are shuffled only if
+    there are more than ``max_broadcast`` revisits to look up. Files are plain WARC 1.1, written through Spark's text writer, so they reach any storage that
     Spark does and a lost task is simply written again."""
     body = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page"), body.alias("body"), F.sha1(body).alias("digest"),
@@ -67,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000,
     ids = rows.where(large).select("page", "digest").join(holders, "digest")
     revisits = (ids.where("page < holder").groupBy("page", "digest")
                 .agg(F.max("holder").alias("holder")))
-    rows = rows.join(revisits, ["page", "digest"], "left")
+    rows = rows.join(bounded_broadcast(checkpoint(revisits), max_broadcast), ["page", "digest"], "left")
 
     page, uri = F.col("page"), F.col("uri")
     http = F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=UTF-8{END}{END}")
@@ -140,13 +141,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     payload (null for revisits), request (target_uri, http_header) and metadata (payload),
     null where the archive lacks them. Of several requests for one response, the one with
     the smallest record id counts."""
-    replies = records.where(F.col("type").isin("response", "revisit")).drop("concurrent_to")
-    sizes = replies.where("type = 'response'").select(
-        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"))
-    stored = sizes.groupBy(F.col("record_id").alias("stored_id")).agg(
-        F.max_by("payload_bytes", "payload_digest").alias("stored_bytes"),
-        F.max("payload_digest").alias("stored_digest"))
+    replies = records.where(F.col("type").isin("response", "revisit")).select(
+        "record_id", "type", "target_uri", "date", "refers_to",
+        F.octet_length("payload").cast("long").alias("n"), F.sha1("payload").alias("sha1"),
+        F.when(F.col("type") == "response", F.col("payload")).alias("payload"))
+    stored = replies.where("type = 'response'").groupBy(F.col("record_id").alias("holder")).agg(
+        F.max_by("n", "sha1").alias("holder_n"), F.max("sha1").alias("holder_sha1"))
 
     def beside(kind: str, *fields: str) -> DataFrame:
         return (records.where(F.col("type") == kind).groupBy(F.col("concurrent_to").alias("record_id"))
@@ -155,13 +155,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     own = F.col("type") == "response"
     return (replies.join(beside("request", "target_uri", "http_header"), "record_id", "left")
             .join(beside("metadata", "payload"), "record_id", "left")
-            .join(stored, F.col("refers_to") == F.col("stored_id"), "left")
+            # a response refers to itself, so that no null key gathers all of them in one task
+            .join(stored, F.coalesce("refers_to", "record_id") == F.col("holder"), "left")
             .select("record_id", "type", "target_uri", "date", "refers_to",
-                    F.when(own, F.octet_length("payload").cast("long")).otherwise(F.col("stored_bytes"))
-                    .alias("payload_bytes"),
-                    F.when(own, F.sha1("payload")).otherwise(F.col("stored_digest"))
-                    .alias("payload_digest"),
-                    F.when(own, F.col("payload")).alias("payload"), "request", "metadata"))
+                    F.when(own, F.col("n")).otherwise(F.col("holder_n")).alias("payload_bytes"),
+                    F.when(own, F.col("sha1")).otherwise(F.col("holder_sha1")).alias("payload_digest"),
+                    "payload", "request", "metadata"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
