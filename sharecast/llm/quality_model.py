@@ -116,13 +116,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
 
 def score_quality(docs: DataFrame, model: RuleModel, text: str = "text",
-                  threshold: float = 0.7) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up) to every row.
+                  name: str = "score") -> DataFrame:
+    """Add the score, 0 to 1, as column ``name`` (replacing one of that name) to every row.
 
-    Columns of these names are replaced. Null and empty texts are scored from statistics
-    of 0."""
-    return (with_statistics(docs, text).withColumn("score", model.score())
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("_stats"))
+    Null and empty texts are scored from statistics of 0."""
+    return with_statistics(docs, text).withColumn(name, model.score()).drop("_stats")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,4 +128,6 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = learn_quality(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -8,6 +8,7 @@ texts again, and ``rule_ablation`` tells from the stored bits what each rule cos
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pandas as pd
@@ -87,10 +88,13 @@ def rule_ledger(docs: DataFrame, text: str = "text", id_col: str = "doc_id") ->
     return measured.withColumn("failed_rules", failed_bits())
 
 
-def failed_bits() -> Column:
-    """One bit per rule of RULES, set where its condition holds over the measures."""
+def failed_bits(prefix: str = "") -> Column:
+    """One bit per rule of RULES, set where its condition holds over the measures.
+
+    ``prefix`` names the struct that holds the measures, if one does."""
     bits = F.lit(0).cast("long")
     for i, condition in enumerate(RULES.values()):
+        condition = re.sub(r"\b(?=(n|word)_)", prefix, condition)
         bits = bits.bitwiseOR(F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)))
     return bits
 
@@ -105,6 +109,13 @@ def apply_policy(ledger: DataFrame, policy: str) -> DataFrame:
     return ledger.withColumn("kept", passes(policy))
 
 
+def with_verdict(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """Every row and column of ``docs`` with ``_kept``, the policy's verdict on its text."""
+    measured = docs.withColumn("_m", measures(F.col(text)))
+    mask = F.lit(rule_mask(POLICIES[policy]))
+    return measured.withColumn("_kept", failed_bits("_m.").bitwiseAND(mask) == 0).drop("_m")
+
+
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of the policy: rows that fail it, and rows that only it rejects.
 
