@@ -70,15 +70,21 @@ def token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+def id_arrays(texts: pa.Array, definition: str) -> pa.ListArray:
+    parts = word_encoder(definition).encode(texts.to_pylist())
+    ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype("int32")
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), dtype="<i4"))
+
+
+def joined_bytes(rows: pa.ListArray, definition: str) -> pa.Array:
+    table = token_bytes(definition)
+    return pa.array([b"".join(map(table.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ()))
+                     for row in rows], pa.binary())
+
+
 def encode(text: Column, definition: str) -> Column:
     """array<int> of ids; empty for null and empty texts."""
-    @arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        parts = word_encoder(definition).encode(texts.to_pylist())
-        ends = np.cumsum([0] + [len(p) // 4 for p in parts]).astype("int32")
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(parts), dtype="<i4"))
-
-    return ids(text)
+    return arrow_udf(lambda texts: id_arrays(texts, definition), "array<int>")(text)
 
 
 def decode(ids: Column, definition: str) -> Column:
@@ -86,13 +92,17 @@ def decode(ids: Column, definition: str) -> Column:
 
     A token may hold part of a character, so bytes are joined first: cast the result to
     string for text, but only once all ids of a text are there."""
-    @arrow_udf("binary")
-    def joined(rows: pa.Array) -> pa.Array:
-        table = token_bytes(definition)
-        return pa.array([b"".join(map(table.__getitem__, row or ())) for row in rows.to_pylist()],
-                        pa.binary())
+    return arrow_udf(lambda rows: joined_bytes(rows, definition), "binary")(ids)
+
+
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """Struct of a text's ids and of the bytes they decode to, in one pass over the texts."""
+    @arrow_udf("ids array<int>, bytes binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = id_arrays(texts, definition)
+        return pa.StructArray.from_arrays([ids, joined_bytes(ids, definition)], ["ids", "bytes"])
 
-    return joined(ids)
+    return both(text)
 
 
 def byte_offsets(ids: Column, definition: str) -> Column:
@@ -111,8 +121,7 @@ def encode_documents(spark: SparkSession, tables_dir: str,
     """Encode every document, decode the ids again, and return digests of both."""
     definition = tokenizer_of_ranks(read_ranks(ranks_file))
     docs = read_table(spark, tables_dir, "documents")
-    return (docs.select("doc_id", encode(F.col("text"), definition).alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-                    .alias("ids_sha256"),
-                    F.sha2(decode(F.col("ids"), definition), 256).alias("decoded_sha256")))
+    return (docs.select("doc_id", encode_and_decode(F.col("text"), definition).alias("t"))
+            .select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                    F.sha2("t.bytes", 256).alias("decoded_sha256")))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it; at a text's end, white space alone.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_WORDS = 400_000
+MAX_WORDS = 500_000
 
 
 class WordEncoder:
@@ -27,7 +27,8 @@ class WordEncoder:
 
     Equals encoding whole texts for every tokenizer that never joins a character with white
     space after it, as is so for those that split text into words first. Special tokens'
-    names in a text are ordinary text. At most MAX_WORDS words are remembered."""
+    names in a text are ordinary text. Words are remembered in two generations of at most
+    MAX_WORDS: when the newer is full it becomes the older, and words still in use move on."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True
@@ -35,17 +36,20 @@ class WordEncoder:
         tokenizer.no_truncation()
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for null."""
         out = []
         for text in texts:
             words = WORD.findall(text or "")
-            new = list(set(words).difference(self.known))
-            if new:
-                if len(self.known) + len(new) > MAX_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
+            missing = set(words).difference(self.known)
+            if len(self.known) + len(missing) > MAX_WORDS:
+                self.older, self.known = self.known, {}
+                missing = set(words)
+            if missing:
+                self.known |= {w: self.older[w] for w in missing if w in self.older}
+                new = [w for w in missing if w not in self.known]
                 for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
             out.append(b"".join(map(self.known.__getitem__, words)))
