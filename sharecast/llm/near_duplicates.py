@@ -6,10 +6,10 @@ every shingle and weight level drives a Poisson process that drops points on the
 signature's registers, and each register keeps its earliest. Texts that agree on a band of
 registers are compared exactly, and links of at least the wanted similarity form classes.
 
-Within a band's bucket each text is compared with one centre, not with every other text,
-so a bucket of thousands of near copies costs thousands of comparisons. Where a bucket
-still holds several classes it is taken up again with other centres, until that links no
-more texts.
+Within a band's bucket each text is compared with one or two centres, not with every other
+text, so a bucket of thousands of near copies costs thousands of comparisons. Buckets that
+still hold several classes are taken up again with other centres, until that links no more
+texts.
 """
 
 from __future__ import annotations
@@ -146,7 +146,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def linked_pairs(pairs: DataFrame, rows: DataFrame, min_similarity: float,
                  max_broadcast: int = 1_000_000) -> DataFrame:
-    """The pairs of ids (a, b) whose texts in ``rows`` are similar enough.
+    """The rows of ``pairs`` (ids a and b, and more) whose texts in ``rows`` are similar enough.
 
     Only texts that occur in a pair are shuffled: the others are dropped where they are
     read, as long as there are at most ``max_broadcast`` ids to look for."""
@@ -155,7 +155,7 @@ def linked_pairs(pairs: DataFrame, rows: DataFrame, min_similarity: float,
         texts = rows.join(bounded_broadcast(ids, max_broadcast), "id", "semi")
         pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return (pairs.where(text_similarity("text_a", "text_b") >= min_similarity)
-            .select("a", "b").distinct())
+            .drop("text_a", "text_b").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",
@@ -174,28 +174,30 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
     banded = (marked.join(copies.select(F.col("own").alias("id")), "id", "semi")
               .select(F.col("id").alias("own"), F.explode("keys").alias("key")))
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = checkpoint(banded.join(shared, "key"))
-    links = None
-    labels = members.select(F.col("own").alias("node")).distinct().withColumn("label", F.col("node"))
+    open_rows = checkpoint(banded.join(shared, "key").withColumn("label", F.col("own")))
+    labels = open_rows.select("own", "label").distinct()
     for turn in count():
-        now = members.join(labels, F.col("own") == F.col("node")).select("key", "own", "label")
-        order = F.col("own") if turn < 2 else F.xxhash64("own", F.lit(turn))
-        centres = now.groupBy("key").agg(F.min(F.struct(order.alias("o"), "own", "label")).alias("c"),
-                                         F.min("label").alias("least"), F.max("label").alias("most"))
-        pairs = (now.join(centres.where("least < most"), "key").where("label != c.label")
-                 .select(F.col("own").alias("a"), F.col("c.own").alias("b")))
-        # most texts belong to the smallest centre they meet, so try that alone first
-        pairs = pairs.distinct() if turn else pairs.groupBy("a").agg(F.min("b").alias("b"))
-        found = checkpoint(linked_pairs(checkpoint(pairs), rows, min_similarity))
+        place = F.xxhash64("own", F.lit(turn)) if turn else F.col("own")
+        order = F.struct(place.alias("place"), "own", "label")
+        centres = (open_rows.groupBy("key").agg(F.min(order).alias("c"), F.max(order).alias("d"),
+                                                F.min("label").alias("least"), F.max("label").alias("most"))
+                   .where("least < most"))
+        open_rows = checkpoint(open_rows.join(centres, "key").select("key", "own", "label", "c", "d"))
+        pairs = (open_rows.select("own", "label", F.explode(F.array("c", "d") if turn else F.array("c")).alias("c"))
+                 .where("label != c.label")
+                 .select(F.col("own").alias("a"), F.col("c.own").alias("b"), F.col("label").alias("label_a"),
+                         F.col("c.label").alias("label_b")))
+        if not turn:  # most texts belong to the smallest centre they meet, so try that alone first
+            pairs = pairs.groupBy("a").agg(F.min("b").alias("b")).selectExpr("*", "a as label_a", "b as label_b")
+        found = checkpoint(linked_pairs(checkpoint(pairs.distinct()), rows, min_similarity))
         if found.isEmpty():
             if turn:
                 break
             continue
-        links = found if links is None else links.union(found)
-        linked = components(links)
-        labels = (labels.select("node").join(linked.withColumnRenamed("label", "to"), "node", "left")
-                  .select("node", F.coalesce("to", "node").alias("label")))
-    classes = copies.join(labels, F.col("own") == F.col("node"), "left").select(
+        joined = components(found.selectExpr("label_a as a", "label_b as b")).selectExpr("node as label", "label as to")
+        open_rows, labels = (checkpoint(x.join(joined, "label", "left").withColumn("label", F.coalesce("to", "label")))
+                             .select(*kept) for x, kept in ((open_rows, ("key", "own", "label")), (labels, ("own", "label"))))
+    classes = copies.join(labels, "own", "left").select(
         "h1", "h2", F.coalesce("label", "own").alias("class_id"))
     return marked.join(classes, ["h1", "h2"]).select(F.col("id").alias(id_col), "class_id")
 
