@@ -122,7 +122,7 @@ def route_characteristics(panel: DataFrame, growth_lag_rows: int = 6) -> DataFra
     wr = route_window()
     by_rows = wr.orderBy("date", "product")
     with_volume = panel.withColumns({
-        "route_total_volume": F.sum("benchmark_actual_weight").over(wm),
+        "route_total_volume": F.col("total_weight"),
         "route_diversity": F.count(F.when(F.col("weight_share") > 0.01, F.lit(1))).over(wm).cast("int"),
         "route_maturity": F.datediff(F.max("date").over(wr), F.min("date").over(wr)) / F.lit(30.0),
     })
@@ -141,13 +141,15 @@ def product_month_share(panel: DataFrame) -> DataFrame:
 def size_quartile_edges(panel: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Per month, the 25/50/75% edges of route volume over the month's panel rows.
 
-    Rows of one route-month share one volume, so the panel is first reduced to
+    Rows of one route-month share one volume, ``total_weight``; it is taken as it stands, since
+    a new sum could differ from it in the last digit and put a route on an edge into the next
+    bucket. The panel is first reduced to
     (month, route, volume, rows) and the percentile is weighted by the row
     count: the aggregation buffer holds distinct route volumes, not rows. With
     ``approx_accuracy`` the edges come from ``percentile_approx`` instead, whose
     rank error is at most n / accuracy."""
     routes = (panel.groupBy("date", *ROUTE)
-              .agg(F.sum("benchmark_actual_weight").alias("v"), F.count(F.lit(1)).alias("n")))
+              .agg(F.max("total_weight").alias("v"), F.count(F.lit(1)).alias("n")))
     if approx_accuracy is None:
         edges = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
         return routes.groupBy("date").agg(edges.alias("_edges"))
@@ -197,14 +199,19 @@ def cross_route(panel: DataFrame, approx_accuracy: int | None = None,
     return peer_share(peer_comparison(with_avg, approx_accuracy, base))
 
 
-def feature_panel(panel: DataFrame, fill_zero: bool = True) -> DataFrame:
+def feature_panel(panel: DataFrame, fill_zero: bool = True,
+                  origin_year: int | None = None) -> DataFrame:
     """The 40-column feature panel: share panel columns then the 28 features.
 
-    Missing values (trailing history of early rows) become 0 when ``fill_zero``.
+    ``panel`` should be a written or checkpointed table: it is read more than once, and its
+    sums must be the same each time.
+
+    Missing values (trailing history of early rows) become 0 when ``fill_zero``. Without
+    ``origin_year`` the month index counts from the panel's first year, which is looked up.
     The panel is hash-partitioned by route once; every window below is keyed by
     the route columns plus others, so that single shuffle serves all of them."""
     df = revenue_share(by_route(panel))
-    df = seasonality(df)
+    df = seasonality(df, origin_year)
     df = lags(df)
     df = yield_ratios(df)
     df = competition(df)

@@ -26,7 +26,8 @@ MODEL_ORDER = ("boosted_trees", "random_forest", "linear")
 
 # Default hyper-parameters of the two ensembles. Boosting also keeps at least 20
 # rows per leaf.
-BOOSTED_PARAMS = dict(maxIter=200, stepSize=0.1, maxDepth=6, seed=42, minInstancesPerNode=20)
+BOOSTED_PARAMS = dict(maxIter=200, stepSize=0.1, maxDepth=6, seed=42, minInstancesPerNode=20,
+                      maxBins=255)
 FOREST_PARAMS = dict(numTrees=100, maxDepth=8, minInstancesPerNode=2, seed=42,
                      featureSubsetStrategy="all")
 

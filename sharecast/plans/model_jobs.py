@@ -6,7 +6,7 @@ months -> metrics per split -> winner -> attribution -> next-month rows scored,
 mapped back to share fractions, and the leading product per route written out.
 
 Fitting 200 boosting rounds is the expensive step, so one comparison is kept
-per Spark application, table folder and settings; the jobs that read fitted
+per Spark application, version of the input and settings; the jobs that read fitted
 models (importances, SHAP values, forecasts) reuse it instead of refitting.
 Only statistics, model parameters and metric rows reach the driver.
 """
@@ -32,7 +32,7 @@ from sharecast.operators.scaling import DomainScaler, FittedScaler
 from sharecast.plans.feature_jobs import _FEATURE_CTES, checkpointed_panel, next_month_label_frame
 from sharecast.plans.panel_jobs import build_panel
 from sharecast.plans.report_jobs import top_product_per_route
-from sharecast.sources.tables import checkpoint, output_path, write_table
+from sharecast.sources.tables import checkpoint, output_path, table_version, write_table
 
 KEYS = list(GRAIN)
 PREDICTION_MONTH = dt.date(2025, 2, 1)
@@ -63,7 +63,7 @@ def split_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """train / validation / test label of every panel row by its month."""
-    return ev.temporal_split(checkpointed_panel(spark, tables_dir)).select(*KEYS, "split")
+    return ev.temporal_split(build_panel(spark, tables_dir)).select(*KEYS, "split")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 26 model inputs in order, and whether the feature panel has each."""
-    present = set(fo.feature_panel(build_panel(spark, tables_dir)).columns)
+    present = set(fo.feature_panel(build_panel(spark, tables_dir), origin_year=1).columns)
     rows = [(i + 1, f, f in present) for i, f in enumerate(fo.MODEL_FEATURES)]
     return spark.createDataFrame(rows, "position int, feature string, present boolean")
 
@@ -193,6 +193,7 @@ def compare(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
     boosted = dict(boosted or {})
     forest = dict(forest or {})
     key = (spark.sparkContext.applicationId, tables_dir,
+           table_version(spark, tables_dir, "shipments"),
            tuple(sorted(boosted.items())), tuple(sorted(forest.items())))
     if key in _RUNS:
         return _RUNS[key]
@@ -216,7 +217,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = compare(spark, tables_dir)
     explained = winner_importance(spark, run).select("feature", "importance").withColumn(
         "model", F.lit(run.winner))
-    write_table(explained, output_path(spark, "winner_importance"))
+    write_table(explained, output_path(spark, tables_dir, "winner_importance"))
     best = spark.createDataFrame([(run.winner, run.split_used)], "model string, split_used string")
     return ev.comparison_report(run.metrics, best, len(run.models), len(run.inputs))
 
@@ -353,7 +354,7 @@ def forecast_route_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run: the predicted leading product per route next month, written
     as headed comma-separated text to the ``forecast_route_leaders`` folder."""
     leaders = fc.top_per_route(predict_share(spark, tables_dir))
-    out = output_path(spark, "forecast_route_leaders")
+    out = output_path(spark, tables_dir, "forecast_route_leaders")
     fc.write_csv(leaders.select(*ROUTE, fc.month_text("date").alias("date"), "product",
                                 fc.plain_decimal_text("pred_share").alias("pred_share")), out)
     return leaders
@@ -362,10 +363,11 @@ def forecast_route_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_forecast_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the latest-month leader per route as headed CSV and read it back as text."""
     leaders = top_product_per_route(spark, tables_dir)
-    out = output_path(spark, "route_leaders_csv")
+    out = output_path(spark, tables_dir, "route_leaders_csv")
     fc.write_csv(leaders.select(*ROUTE, fc.month_text("date").alias("date"), "product",
                                 fc.plain_decimal_text("weight_share").alias("weight_share")), out)
-    return spark.read.option("header", True).option("inferSchema", False).csv(out)
+    return (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
 
 
 def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
@@ -374,6 +376,7 @@ def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None =
     boosted = dict(boosted or {})
     forest = dict(forest or {})
     key = ("next_month", spark.sparkContext.applicationId, tables_dir,
+           table_version(spark, tables_dir, "shipments"),
            tuple(sorted(boosted.items())), tuple(sorted(forest.items())))
     if key in _RUNS:
         return _RUNS[key]

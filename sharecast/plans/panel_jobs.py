@@ -50,7 +50,7 @@ def share_panel(spark: SparkSession, tables_dir: str, market_size: float = MARKE
         raw_seen, F.count(F.lit(1)).alias("lines"))
     clean = cleaning.clean_lines(raw).observe(clean_seen, F.count(F.lit(1)).alias("lines"))
     panel = panel_ops.share_panel(clean, market_size, trend_threshold)
-    written = write_table(panel, output_path(spark, "share_panel"), partition_by=["date"])
+    written = write_table(panel, output_path(spark, tables_dir, "share_panel"), partition_by=["date"])
     LOG.info("share panel: %s raw lines, %s clean lines", raw_seen.get.get("lines"),
              clean_seen.get.get("lines"))
     return written

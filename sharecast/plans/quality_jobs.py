@@ -16,14 +16,14 @@ def ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Fails on empty input and on a day text that is neither missing nor valid."""
     raw = require_rows(read_shipments(spark, tables_dir), "shipments")
-    return write_table(quality.typed_lines(raw), output_path(spark, "shipments_typed"),
+    return write_table(quality.typed_lines(raw), output_path(spark, tables_dir, "shipments_typed"),
                        partition_by=["date"])
 
 
 def quarantine_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines share calculation would drop, with the reason, written to their own table."""
     raw = read_shipments(spark, tables_dir)
-    return write_table(quality.quarantined_lines(raw), output_path(spark, "shipments_quarantine"))
+    return write_table(quality.quarantined_lines(raw), output_path(spark, tables_dir, "shipments_quarantine"))
 
 
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def apply_shipment_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     base = quality.latest_versions(raw)
     corrections = read_table(spark, tables_dir, "shipment_corrections")
     live, orphans = quality.apply_corrections(base, corrections, raw.select("shipment_id"))
-    write_table(orphans, output_path(spark, "unmatched_corrections"))
-    return write_table(live, output_path(spark, "shipments_live"))
+    write_table(orphans, output_path(spark, tables_dir, "unmatched_corrections"))
+    return write_table(live, output_path(spark, tables_dir, "shipments_live"))
 
 
 def late_line_summary(spark: SparkSession, tables_dir: str, late_days: int = 31) -> DataFrame:

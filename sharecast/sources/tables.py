@@ -1,13 +1,15 @@
 """Readers, writers and the shared work folder.
 
-Every table this library writes lives under the session's checkpoint folder,
-which on a cluster must be shared storage that all executors reach. A local
-session with no checkpoint folder gets a fresh temporary one; a cluster session
-without one is refused rather than silently writing to a machine-local disk.
+Tables that jobs keep, and their progress, lie in Spark's warehouse folder, one set
+per input folder. Scratch data goes under the session's checkpoint folder. On a
+cluster both must be shared storage that all executors reach. A local session with
+no checkpoint folder gets a fresh temporary one; a cluster session without one is
+refused rather than silently writing to a machine-local disk.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -84,9 +86,25 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table; rewriting it replaces the old version."""
-    return f"{work_root(spark)}/tables/{name}"
+def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job keeps a named table or its progress for the input folder ``tables_dir``.
+
+    It lies in Spark's warehouse folder (``spark.sql.warehouse.dir``), which outlives the
+    application: a later run finds the same path and replaces or continues what is there.
+    Every input folder has its own outputs."""
+    source = tables_dir.rstrip("/")
+    key = f"{source.rpartition('/')[2]}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/sharecast/{key}/{name}"
+
+
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """A number that changes when files of the table are added, removed or rewritten.
+
+    Only the files' names, sizes and times are read."""
+    files = read_table(spark, tables_dir, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first()[0]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -112,15 +130,6 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return back.parquet(path).select(*df.columns)
 
 
-def local_path(uri: str) -> str:
-    """Filesystem path of a ``file:`` URI (for the local sink helpers)."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
