@@ -27,6 +27,7 @@ from sharecast.operators import explain as ex
 from sharecast.operators import features as fo
 from sharecast.operators import forecast as fc
 from sharecast.operators import models as mo
+from sharecast.operators.panel import latest_period
 from sharecast.operators.quality import assert_unique
 from sharecast.operators.scaling import DomainScaler, FittedScaler
 from sharecast.plans.feature_jobs import _FEATURE_CTES, checkpointed_panel, next_month_label_frame
@@ -372,7 +373,7 @@ def write_forecast_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
                     forest: dict | None = None):
-    """Fit (or reuse) the next-calendar-month models; returns (scores, metrics)."""
+    """Fit (or reuse) the next-calendar-month models: scores, metrics, features, scaler, models."""
     boosted = dict(boosted or {})
     forest = dict(forest or {})
     key = ("next_month", spark.sparkContext.applicationId, tables_dir,
@@ -405,7 +406,7 @@ def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None =
         scores = scores.unionByName(p)
     scores = checkpoint(scores)
     metrics = _collected_metrics(spark, scores.where(F.col("model") != "naive").drop("label_month"))
-    _RUNS[key] = (scores, metrics)
+    _RUNS[key] = (scores, metrics, feats, scaler, models)
     return _RUNS[key]
 
 
@@ -423,16 +424,43 @@ def next_month_share_model(spark: SparkSession, tables_dir: str, boosted: dict |
     has no panel row then are dropped); rows are split by the label's month,
     route age is counted to the row's month, the scaler is fitted on training
     rows only, and metrics are reported in share units, with the winner marked."""
-    _, metrics = _next_month_run(spark, tables_dir, boosted, forest)
+    metrics = _next_month_run(spark, tables_dir, boosted, forest)[1]
     best = ev.select_best(metrics, mo.MODEL_ORDER)
     return ev.comparison_report(metrics, best, len(mo.MODEL_ORDER), len(fo.MODEL_FEATURES))
 
 
+def next_month_forecast(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                        forest: dict | None = None) -> DataFrame:
+    """Every product's expected share of its route in the month after the data ends.
+
+    The best of the next-month regressors scores the latest month's rows. ``date``,
+    ``month``, ``quarter`` and ``t`` are those of the forecast month; all other panel columns
+    describe the latest one. ``pred_share`` is a fraction, ``is_leader`` marks the highest on
+    each route (the first product code among equals), ``model`` and ``rmse`` name the winner
+    and its error on the deciding split. The rows are also written as headed
+    comma-separated text."""
+    _, metrics, feats, scaler, models = _next_month_run(spark, tables_dir, boosted, forest)
+    best = ev.select_best(metrics, mo.MODEL_ORDER).first()
+    latest = latest_period(feats)
+    inputs = mo.assemble(scaler.transform(latest), fo.MODEL_FEATURES)
+    scored = _prediction_frame_for(models[best["model"]], inputs).select(
+        *KEYS, (F.col("prediction") / 100.0).alias("pred_share"))
+    after = F.add_months("date", 1)
+    first = Window.partitionBy(*ROUTE).orderBy(F.desc("pred_share"), "product")
+    rows = latest.join(scored, KEYS).withColumns({
+        "date": after, "month": F.month(after), "quarter": F.quarter(after), "t": F.col("t") + 1,
+        "is_leader": F.row_number().over(first) == 1,
+        "model": F.lit(best["model"]), "rmse": F.lit(best["rmse"])})
+    forecast = checkpoint(rows.select(*feats.columns, "pred_share", "is_leader", "model", "rmse"))
+    fc.write_csv(forecast, output_path(spark, tables_dir, "next_month_forecast"))
+    return forecast
+
+
 def forecast_backtest_by_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
                                forest: dict | None = None) -> DataFrame:
     """Next-month error per label month for each regressor of the next-month model
     and for the same-as-last-month baseline, in share units: rows, RMSE, MAE."""
-    scores, _ = _next_month_run(spark, tables_dir, boosted, forest)
+    scores = _next_month_run(spark, tables_dir, boosted, forest)[0]
     e = F.col("label") - F.col("prediction")
     return scores.groupBy("model", "label_month").agg(
         F.first("split").alias("split"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharecast.operators import cleaning, quality
 from sharecast.plans.panel_jobs import MISSING_TOKENS_SQL as _TOKENS
-from sharecast.sources.tables import output_path, read_shipments, read_table, require_rows, write_table
+from sharecast.sources.tables import output_path, read_shipments, read_shipments_text, read_table, require_rows, write_table
 
 
 def ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +20,14 @@ def ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
                        partition_by=["date"])
 
 
+def load_market_files(spark: SparkSession, files: str, target: str) -> DataFrame:
+    """Load delivered market files, headed tab-separated text, into a typed shipment table.
+
+    One row per line, repeats kept. Empty input fails the job."""
+    lines = require_rows(read_shipments_text(spark, files), "market files")
+    return write_table(lines, target)
+
+
 def quarantine_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines share calculation would drop, with the reason, written to their own table."""
     raw = read_shipments(spark, tables_dir)

@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast.functions.columns import MISSING_TOKENS
@@ -40,26 +40,23 @@ def read_shipments_text(spark: SparkSession, path: str, sep: str = "\t",
                         tokens=MISSING_TOKENS) -> DataFrame:
     """Read headed delimited shipment files (tab-separated by default).
 
-    Columns are bound by header name, not position: the file is read as text
-    (spaces around values kept, since codes are compared as written),
-    extra columns are dropped, missing-value tokens in the measures become null
-    and the measures and ids are cast to the declared types. Text columns keep
-    their raw values; token handling for them happens in cleaning."""
-    raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
-           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    Columns are bound by header name, not position; missing ones are null and extra ones
+    are dropped. A field that is exactly a missing-value token is null; all other text is
+    kept as written, spaces and line breaks within quotes included. A line with more fields
+    than the header fails the job. All files must have the same header."""
+    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+           .option("lineSep", "\n").option("multiLine", True).option("mode", "FAILFAST")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("columnPruning", False).csv(path))
     present = set(raw.columns)
-    cols = []
-    for field in SHIPMENTS.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif field.dataType.typeName() == "string":
-            cols.append(F.col(field.name))
-        else:
-            c = F.col(field.name)
-            c = F.when(c.isin(list(tokens)), None).otherwise(c)
-            cols.append(c.cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+
+    def field(name: str, kind) -> Column:
+        if name not in present:
+            return F.lit(None).cast(kind).alias(name)
+        c = F.col(f"`{name}`")
+        return F.when(~c.isin(list(tokens)), c).cast(kind).alias(name)
+
+    return raw.select(*[field(f.name, f.dataType) for f in SHIPMENTS.fields])
 
 
 def require_rows(df: DataFrame, what: str = "input") -> DataFrame:

@@ -66,3 +66,15 @@ def test_uri_paths_missing_inputs_and_empty_input(spark, tables_small):
         read_table(spark, os.path.join(tables_small, "no-such-folder"), "shipments").count()
     with pytest.raises(ValueError):
         require_rows(read_shipments(spark, tables_small).limit(0), "shipments")
+
+
+def test_market_files_keep_text_and_refuse_extra_fields(spark, tmp_path):
+    # made-up lines: a quoted tab and line break, spaces, a token, and a column unknown here
+    (tmp_path / "a.tsv").write_text('remarks\tshipment_id\tother\tproduct\tbenchmark_revenue\n'
+                                    '" a\t""b""\nc\\ "\t1\tx\t gen \t1.5\n\t2\tx\tNA\tNaN\n', encoding="utf-8")
+    got = read_shipments_text(spark, str(tmp_path / "a.tsv")).orderBy("shipment_id").collect()
+    assert [(r["remarks"], r["product"], r["benchmark_revenue"]) for r in got] == [(' a\t"b"\nc\\ ', " gen ", 1.5),
+                                                                                    (None, None, None)]
+    (tmp_path / "b.tsv").write_text("product\tshipment_id\nGEN\t1\nGEN\t2\t3\n", encoding="utf-8")
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        read_shipments_text(spark, str(tmp_path / "b.tsv")).collect()

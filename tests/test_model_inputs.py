@@ -51,3 +51,17 @@ def test_new_files_change_the_version(spark, tables_small, tmp_path):
     assert table_version(spark, str(tmp_path), "shipments") == before
     shutil.copy(source, folder / "b.parquet")
     assert table_version(spark, str(tmp_path), "shipments") != before
+
+
+def test_next_month_forecast_describes_the_month_after(spark, tables_small):
+    few = dict(maxIter=3), dict(numTrees=3)
+    forecast = model_jobs.next_month_forecast(spark, tables_small, *few).collect()
+    latest = {(r["product"], r["origin_city"], r["destination_city"]): r
+              for r in panel_jobs.latest_period_rows(spark, tables_small).collect()}
+    assert len(forecast) == len(latest)
+    for r in forecast:
+        now = latest[r["product"], r["origin_city"], r["destination_city"]]
+        months = (r["date"].year - now["date"].year) * 12 + r["date"].month - now["date"].month
+        assert months == 1 and r["month"] == r["date"].month and r["weight_share"] == now["weight_share"]
+    routes = {(r["origin_city"], r["destination_city"]) for r in forecast}
+    assert sum(r["is_leader"] for r in forecast) == len(routes)
