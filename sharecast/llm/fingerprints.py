@@ -29,7 +29,7 @@ def fingerprint_texts(docs: DataFrame, *keep: str, text: str = "text") -> DataFr
     pairs = F.transform("_words", lambda w, i: F.xxhash64(F.get("_words", i - 1), w))
     terms = (docs.select(*keep, words.alias("_words"))
              .select(*keep, F.explode_outer(pairs).alias("_high"))
-             .withColumn("_low", F.xxhash64("_high")))
+             .withColumn("_low", F.when(F.col("_high").isNotNull(), F.xxhash64("_high"))))
     votes = {f"_{half}{i}": F.sum(F.shiftrightunsigned(f"_{half}", i).bitwiseAND(F.lit(PAIR)))
              for half in ("high", "low") for i in range(32)}
     summed = terms.groupBy(*keep).agg(F.count("_high").alias("_n"), *[v.alias(k) for k, v in votes.items()])

@@ -6,7 +6,7 @@ every shingle and weight level drives a Poisson process that drops points on the
 signature's registers, and each register keeps its earliest. Texts that agree on a band of
 registers are compared exactly, and links of at least the wanted similarity form classes.
 
-Within a band's bucket each text is compared with one or two centres, not with every other
+Within a band's bucket each text is compared with a few centres, not with every other
 text, so a bucket of thousands of near copies costs thousands of comparisons. Buckets that
 still hold several classes are taken up again with other centres, until that links no more
 texts.
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from sharecast.sources.tables import bounded_broadcast, checkpoint, read_table
 
@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 1000
+CENTRES = 2
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -105,18 +106,27 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / max(1, a[1].sum() + b[1].sum() - shared))
 
 
-@pandas_udf(ArrayType(LongType()))
-def band_keys(texts: pd.Series) -> pd.Series:
-    """One key per band of a text's signature; none for texts without a word."""
-    out = []
+@pandas_udf(StructType([StructField("keys", ArrayType(LongType())), StructField("sketch", BinaryType())]))
+def band_keys(texts: pd.Series) -> pd.DataFrame:
+    """One key per band of a text's signature, none for texts without a word, and a byte of
+    each register."""
+    keys_of, sketches = [], []
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         bags = shingles(texts[at:at + TEXTS_AT_ONCE].tolist())
         rows = signatures(bags).view("uint64").reshape(len(bags), BANDS, BAND_ROWS)
         keys = np.zeros((len(bags), BANDS), "uint64") + np.arange(BANDS, dtype="uint64")
         for i in range(BAND_ROWS):
             keys = mixed(keys * np.uint64(31) + rows[:, :, i])
-        out += [k if len(b[0]) else [] for k, b in zip(keys.view("int64"), bags)]
-    return pd.Series(out)
+        keys_of += [k if len(b[0]) else [] for k, b in zip(keys.view("int64"), bags)]
+        sketches += [row.tobytes() for row in mixed(rows.reshape(len(bags), REGISTERS)).astype("uint8")]
+    return pd.DataFrame({"keys": keys_of, "sketch": sketches})
+
+
+@pandas_udf(DoubleType())
+def sketch_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Share of registers that agree, an estimate of the similarity."""
+    return pd.Series([np.mean(np.frombuffer(x, "uint8") == np.frombuffer(y, "uint8")) for x, y in zip(a, b)],
+                     dtype="float64")
 
 
 @pandas_udf(DoubleType())
@@ -128,33 +138,47 @@ def text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 def components(links: DataFrame) -> DataFrame:
     """node and the smallest node it is linked to, directly or through others.
 
-    Every round each node takes the smallest label around it and then that label's own
-    label, so long chains shrink quickly. Labels and links stay distributed."""
-    both = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    Every round each node takes its label's own label and then the smallest around it, so
+    long chains shrink quickly. Labels only fall: when their sum stays, all are final."""
+    a, b = F.col("a"), F.col("b")
+    both = checkpoint(links.select(F.explode(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")),
+                                                     F.struct(a, a.alias("b")), F.struct(b.alias("a"), b))))
+                      .select("col.*").distinct())
+    labels, before = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")), None
     while True:
-        around = (both.join(labels, F.col("b") == F.col("node")).groupBy("a")
-                  .agg(F.min("label").alias("near")))
-        step = (labels.join(around, F.col("node") == F.col("a"))
-                .select("node", F.col("label").alias("old"), F.least("label", "near").alias("to")))
-        own = step.select(F.col("node").alias("to"), F.col("to").alias("label"))
-        moved = checkpoint(step.join(own, "to").select("node", "old", "label"))
-        labels = moved.select("node", "label")
-        if moved.where("label != old").isEmpty():
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = labels.join(ahead, "label").select(F.col("node").alias("b"), "next")
+        labels = checkpoint(both.join(jumped, "b").groupBy(F.col("a").alias("node"))
+                            .agg(F.min("next").alias("label")))
+        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
             return labels
+        before = total
 
 
-def linked_pairs(pairs: DataFrame, rows: DataFrame, min_similarity: float,
-                 max_broadcast: int = 1_000_000) -> DataFrame:
-    """The rows of ``pairs`` (ids a and b, and more) whose texts in ``rows`` are similar enough.
+def with_both(pairs: DataFrame, rows: DataFrame, value: str, max_broadcast: int = 1_000_000) -> DataFrame:
+    """``pairs`` of ids a and b with the ``value`` that ``rows`` have for each.
 
-    Only texts that occur in a pair are shuffled: the others are dropped where they are
+    Only values that occur in a pair are shuffled: the others are dropped where they are
     read, as long as there are at most ``max_broadcast`` ids to look for."""
     for side in ("a", "b"):
         ids = pairs.select(F.col(side).alias("id")).distinct()
-        texts = rows.join(bounded_broadcast(ids, max_broadcast), "id", "semi")
-        pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return (pairs.where(text_similarity("text_a", "text_b") >= min_similarity)
+        found = rows.join(bounded_broadcast(ids, max_broadcast), "id", "semi")
+        pairs = pairs.join(found.select(F.col("id").alias(side), F.col(value).alias(f"{value}_{side}")), side)
+    return pairs
+
+
+def linked_pairs(pairs: DataFrame, marked: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows of ``pairs`` (ids a and b, and more) whose texts are similar enough.
+
+    Signatures sort out most others before any text is read: an estimate that lies four
+    standard errors below ``min_similarity`` is taken as final."""
+    error = (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
+    near = (with_both(pairs, marked, "sketch")
+            .where(sketch_similarity("sketch_a", "sketch_b") >= min_similarity - 4 * error)
+            .drop("sketch_a", "sketch_b"))
+    return (with_both(checkpoint(near.distinct()), rows, "text")
+            .where(text_similarity("text_a", "text_b") >= min_similarity)
             .drop("text_a", "text_b").distinct())
 
 
@@ -168,7 +192,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
     unique: texts that share an id are compared as one document."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marked = checkpoint(rows.select("id", F.xxhash64("text").alias("h1"),
-                                    F.xxhash64(F.lit(1), "text").alias("h2"), band_keys("text").alias("keys")))
+                                    F.xxhash64(F.lit(1), "text").alias("h2"), band_keys("text").alias("bands"))
+                        .select("id", "h1", "h2", "bands.*"))
     copies = marked.groupBy("h1", "h2").agg(F.min("id").alias("own"))
 
     banded = (marked.join(copies.select(F.col("own").alias("id")), "id", "semi")
@@ -177,19 +202,19 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
     open_rows = checkpoint(banded.join(shared, "key").withColumn("label", F.col("own")))
     labels = open_rows.select("own", "label").distinct()
     for turn in count():
-        place = F.xxhash64("own", F.lit(turn)) if turn else F.col("own")
-        order = F.struct(place.alias("place"), "own", "label")
-        centres = (open_rows.groupBy("key").agg(F.min(order).alias("c"), F.max(order).alias("d"),
-                                                F.min("label").alias("least"), F.max("label").alias("most"))
-                   .where("least < most"))
-        open_rows = checkpoint(open_rows.join(centres, "key").select("key", "own", "label", "c", "d"))
-        pairs = (open_rows.select("own", "label", F.explode(F.array("c", "d") if turn else F.array("c")).alias("c"))
-                 .where("label != c.label")
+        # the smallest id at first, then some that change from turn to turn
+        places = [F.xxhash64("own", F.lit(turn), F.lit(i)) for i in range(CENTRES)] if turn else [F.col("own")]
+        mins = [F.min(F.struct(p.alias("place"), "own", "label")) for p in places]
+        centres = (open_rows.groupBy("key").agg(F.array(*mins).alias("centres"), F.min("label").alias("least"),
+                                                F.max("label").alias("most")).where("least < most"))
+        met = checkpoint(open_rows.join(centres, "key").select("key", "own", "label", "centres"))
+        open_rows = met.drop("centres")
+        pairs = (met.select("own", "label", F.explode("centres").alias("c")).where("label != c.label")
                  .select(F.col("own").alias("a"), F.col("c.own").alias("b"), F.col("label").alias("label_a"),
                          F.col("c.label").alias("label_b")))
         if not turn:  # most texts belong to the smallest centre they meet, so try that alone first
             pairs = pairs.groupBy("a").agg(F.min("b").alias("b")).selectExpr("*", "a as label_a", "b as label_b")
-        found = checkpoint(linked_pairs(checkpoint(pairs.distinct()), rows, min_similarity))
+        found = checkpoint(linked_pairs(checkpoint(pairs.distinct()), marked, rows, min_similarity))
         if found.isEmpty():
             if turn:
                 break
