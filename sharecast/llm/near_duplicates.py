@@ -6,15 +6,15 @@ every shingle and weight level drives a Poisson process that drops points on the
 signature's registers, and each register keeps its earliest. Texts that agree on a band of
 registers are compared exactly, and links of at least the wanted similarity form classes.
 
-Within a band's bucket each text is compared with a few centres, not with every other
-text, so a bucket of thousands of near copies costs thousands of comparisons. Buckets that
-still hold several classes are taken up again with other centres, until that links no more
-texts.
+Within a band's bucket each text is first compared with a few centres, not with every other
+text, so a bucket of thousands of near copies costs thousands of comparisons. Texts of
+buckets that still hold several classes after some turns, such as pages on one template,
+are then joined on their rarest shingles, which finds every similar pair among them.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 1000
-CENTRES = 2
+CENTRES, TURNS = 2, 3
+COUNTERS = 1 << 22
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -182,6 +183,75 @@ def linked_pairs(pairs: DataFrame, marked: DataFrame, rows: DataFrame, min_simil
             .drop("text_a", "text_b").distinct())
 
 
+def bags_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list]]:
+    """Parts of the batches, each with the shingles of its texts."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.iloc[at:at + TEXTS_AT_ONCE]
+            yield part, shingles(part["text"].tolist())
+
+
+def counter_of(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(COUNTERS - 1)).astype("int64")
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts the shingles of each counter occur: at least as many as any of them."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(COUNTERS, "int64")
+        for _, bags in bags_of(batches):
+            np.add.at(n, counter_of(np.concatenate([keys for keys, _ in bags])), 1)
+        used = np.flatnonzero(n)
+        yield pd.DataFrame({"counter": used, "n": n[used]})
+
+    found = (texts.select("text").mapInPandas(count, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    counts = np.ones(COUNTERS, "int64")
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_shingle_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs a and b with other labels among ``texts`` (id, label and text), with every pair of
+    at least ``min_similarity`` among them.
+
+    With its shingles in order from rare to common, a text of n shingles has its first one
+    in common with a similar text within the first (1 - ``min_similarity``) n; and behind that
+    place both must have as many left as the pair needs to share. So what thousands of texts
+    have in common brings two of them together only if little else is in them."""
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+    slack = 1e-6  # for rounding: whole numbers are compared with products
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, bags in bags_of(batches):
+            rows = []
+            for keys, weights in bags:
+                n = counts.value[counter_of(keys)]
+                order = np.lexsort((keys, n))
+                before = np.cumsum(weights[order]) - weights[order]
+                size = weights.sum()
+                first = (before <= (1 - min_similarity) * size + slack) & (n[order] > 1)
+                rows.append((keys[order][first].view("int64"), before[first], size))
+            lengths = [len(keys) for keys, _, _ in rows]
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), lengths),
+                                "label": np.repeat(part["label"].to_numpy(), lengths),
+                                "shingle": np.concatenate([keys for keys, _, _ in rows]),
+                                "before": np.concatenate([before for _, before, _ in rows]),
+                                "size": np.repeat([size for _, _, size in rows], lengths)})
+
+    found = checkpoint(texts.select("id", "label", "text").mapInPandas(
+        rarest, "id long, label long, shingle long, before long, size long"))
+    mixed_ones = (found.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+                  .where("least < most").select("shingle"))
+    found = checkpoint(found.join(mixed_ones, "shingle"))
+    a, b = (found.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "before", "size")])
+            for side in ("a", "b"))
+    shared = min_similarity / (1 + min_similarity) * (F.col("size_a") + F.col("size_b")) - slack
+    return (a.join(b, "shingle").where("label_a != label_b and (size_a < size_b or size_a = size_b and id_a < id_b)")
+            .where((F.col("size_a") - F.col("before_a") >= shared) & (F.col("size_b") - F.col("before_b") >= shared))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b"))
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """``id_col`` and ``class_id``, the smallest id in its class of near duplicates.
@@ -201,23 +271,29 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     open_rows = checkpoint(banded.join(shared, "key").withColumn("label", F.col("own")))
     labels = open_rows.select("own", "label").distinct()
-    for turn in count():
+    for turn in range(TURNS + 1):
         # the smallest id at first, then some that change from turn to turn
         places = [F.xxhash64("own", F.lit(turn), F.lit(i)) for i in range(CENTRES)] if turn else [F.col("own")]
         mins = [F.min(F.struct(p.alias("place"), "own", "label")) for p in places]
         centres = (open_rows.groupBy("key").agg(F.array(*mins).alias("centres"), F.min("label").alias("least"),
-                                                F.max("label").alias("most")).where("least < most"))
+                                                F.max("label").alias("most"), F.count(F.lit(1)).alias("n"))
+                   .where("least < most"))
+        if turn == TURNS:  # with that few texts, each has met all others
+            centres = centres.where(F.col("n") > CENTRES + 1)
         met = checkpoint(open_rows.join(centres, "key").select("key", "own", "label", "centres"))
+        if met.isEmpty():
+            break
         open_rows = met.drop("centres")
         pairs = (met.select("own", "label", F.explode("centres").alias("c")).where("label != c.label")
                  .select(F.col("own").alias("a"), F.col("c.own").alias("b"), F.col("label").alias("label_a"),
                          F.col("c.label").alias("label_b")))
         if not turn:  # most texts belong to the smallest centre they meet, so try that alone first
             pairs = pairs.groupBy("a").agg(F.min("b").alias("b")).selectExpr("*", "a as label_a", "b as label_b")
+        if turn == TURNS:
+            left = open_rows.select(F.col("own").alias("id"), "label").distinct()
+            pairs = rare_shingle_pairs(rows.join(bounded_broadcast(checkpoint(left), 1_000_000), "id"), min_similarity)
         found = checkpoint(linked_pairs(checkpoint(pairs.distinct()), marked, rows, min_similarity))
         if found.isEmpty():
-            if turn:
-                break
             continue
         joined = components(found.selectExpr("label_a as a", "label_b as b")).selectExpr("node as label", "label as to")
         open_rows, labels = (checkpoint(x.join(joined, "label", "left").withColumn("label", F.coalesce("to", "label")))

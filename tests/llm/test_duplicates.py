@@ -56,6 +56,19 @@ def test_classes_match_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).isEmpty()
 
 
+def test_copies_among_pages_of_one_template(spark):
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(180)]
+    pages = [template + [f"p{page}x{i}" for i in range(23)] for page in range(800)]
+    pages += [page[:182] + [f"c{n}x{i}" for i in range(21)] for n, page in enumerate(pages[:20])]
+    one, two, copy = near_duplicates.shingles([" ".join(pages[i]) for i in (0, 1, 800)])
+    assert 0.79 < near_duplicates.similarity(one, two) < 0.8 < near_duplicates.similarity(one, copy) < 0.81
+    ids = rng.sample(range(len(pages)), len(pages))
+    docs = spark.createDataFrame([(i, " ".join(page)) for i, page in zip(ids, pages)], "doc_id long, text string")
+    want = {i: i for i in ids} | {i: min(pair) for pair in zip(ids[:20], ids[800:]) for i in pair}
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     got = {r["node"]: r["label"] for r in near_duplicates.components(chain).collect()}
