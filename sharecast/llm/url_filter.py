@@ -10,6 +10,8 @@ blocked when the smoothed share of blocked pages among its labelled pages is hig
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +61,18 @@ def path_templates(urls: DataFrame, depth: int = 3, min_rows: int = 20,
                    z: float = 2.58) -> DataFrame:
     """Add ``template`` to rows of host, path and ``blocked`` (true, false or null: no label).
 
-    Segments below ``depth`` do not distinguish templates. A segment keeps its own branch if
+    Paths are followed for ``depth`` segments, and further down as long as a template still
+    has pages of both labels that could be told apart. A segment keeps its own branch if
     at least ``min_rows`` labelled rows go through it and their blocked share differs from
     that of its siblings by more than ``z`` standard errors."""
     rows = urls.withColumns({"template": F.col("host"),
                              "_segments": F.split(F.substring("path", 2, 1 << 30), "/")})
-    for level in range(depth):
+    for level in count():
         segment = F.get("_segments", F.lit(level))
+        if level >= depth and (rows.where(segment.isNotNull()).groupBy("template")
+                               .agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("b"))
+                               .where((F.col("n") > min_rows) & (F.col("b") > 0) & (F.col("b") < F.col("n"))).isEmpty()):
+            break
         rows = checkpoint(rows.withColumn("_segment", segment))
         branches = rows.where("_segment is not null").groupBy("template", "_segment").agg(
             F.count("blocked").alias("n"), F.count_if("blocked").alias("b"))

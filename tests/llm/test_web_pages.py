@@ -40,6 +40,13 @@ def test_templates_split_only_where_labels_differ(spark):
     assert share["h/ads/*"] > 0.9 and share["h/*/*"] < 0.4
 
 
+def test_templates_reach_deep_sections(spark):
+    rows = [("h", f"/a/b/c/d/{branch}/{i}", branch == "ads") for i in range(40) for branch in ("ads", "news")]
+    found = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, blocked boolean"))
+    share = {r["template"]: r["blocked_share"] for r in url_filter.template_purity(found).collect()}
+    assert len(share) == 2 and min(share.values()) < 0.1 and max(share.values()) > 0.9
+
+
 def test_archives_return_captures(spark, tmp_path):
     long, record = "é" * 600, "\r\n\r\nWARC/1.1\r\n\r\n" * 80  # a payload that looks like records
     html = {1: None, 2: "", 3: "short", 4: "short", 5: long, 6: long, 7: long, 8: record, 9: "x" * 200_000}
