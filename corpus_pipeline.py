@@ -7,6 +7,7 @@ again, so a lost executor or a restart never repeats the stages before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sharecast.llm.encoding import tokenizer_text
 from sharecast.llm.near_duplicates import near_duplicate_classes
@@ -28,9 +29,15 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    heads = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(heads, "doc_id", "semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Different texts that share an id or have none are documents of their own. One without an
+    id is kept only where no other of its class has one."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(keyed, id_col="_key").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
+    heads = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(first).select("first._key")
+    return keyed.join(heads, "_key", "semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

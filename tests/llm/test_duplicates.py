@@ -103,6 +103,13 @@ def test_radius_search_finds_all(spark, radius, blocks):
                    if tuple(halves(a)) in asked and 0 < (a ^ b).bit_count() <= radius}
 
 
+def test_documents_without_an_id_of_their_own_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    docs = spark.createDataFrame([(None, a), (None, b), (7, b), (5, c), (5, d), (9, d), (5, c)], "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(a, None), (b, 7), (c, 5), (d, 5)]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
     good = [" ".join(f"{chr(97 + j % 26)}ord{i}x{j}" for j in range(100)) for i in range(6)]
     texts = [None, "", "too short", "junk ### " * 60, *good, good[0], good[1] + " more"]
