@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it; at a text's end, white space alone.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_WORDS = 500_000
+MAX_WORDS, MAX_LENGTH = 250_000, 100
 
 
 class WordEncoder:
@@ -27,8 +27,9 @@ class WordEncoder:
 
     Equals encoding whole texts for every tokenizer that never joins a character with white
     space after it, as is so for those that split text into words first. Special tokens'
-    names in a text are ordinary text. Words are remembered in two generations of at most
-    MAX_WORDS: when the newer is full it becomes the older, and words still in use move on."""
+    names in a text are ordinary text. Words of up to MAX_LENGTH characters are remembered in two
+    generations of at most MAX_WORDS: when the newer is full it becomes the older, and words still
+    in use move on. In scripts without spaces a "word" is a whole passage, which isn't kept."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.encode_special_tokens = True
@@ -53,6 +54,8 @@ class WordEncoder:
                 for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
             out.append(b"".join(map(self.known.__getitem__, words)))
+            for word in [w for w in missing if len(w) > MAX_LENGTH]:
+                del self.known[word]
         return out
 
 

@@ -10,7 +10,6 @@ thousands of windows side by side.
 from __future__ import annotations
 
 import pickle
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql.functions import pandas_udf
 from sharecast.sources.tables import read_table
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 PAD = 256
 WINDOW = 128
 LANES = 1024
@@ -226,7 +224,7 @@ def identify(text: Column, net: ByteNetwork | None) -> Column:
     def languages(texts: pd.Series) -> pd.DataFrame:
         n = len(net.languages) if net else 1
         total, votes = np.zeros((len(texts), n)), np.zeros((len(texts), n))
-        readable = [t if net and t and LETTER.search(t) else "" for t in texts]
+        readable = [t if net and t and any(map(str.isalpha, t)) else "" for t in texts]
         for i, p in label_texts(net, readable):
             total[i] += p.sum(axis=0)
             votes[i] += np.bincount(p.argmax(axis=1), minlength=n)

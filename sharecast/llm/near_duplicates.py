@@ -6,22 +6,24 @@ every shingle and weight level drives a Poisson process that drops points on the
 signature's registers, and each register keeps its earliest. Texts that agree on a band of
 registers are compared exactly, and links of at least the wanted similarity form classes.
 
-Within a band's bucket each text is first compared with a few centres, not with every other
-text, so a bucket of thousands of near copies costs thousands of comparisons. Texts of
-buckets that still hold several classes after some turns, such as pages on one template,
-are then joined on their rarest shingles, which finds every similar pair among them.
+A band's bucket may hold thousands of texts, which are never all compared with each other.
+One of them, the centre, is compared with the rest. Texts that are similar to it are one
+class. Any other similar pair in the bucket must have shingles in common beyond those of the
+centre, so the bucket is split by such shingles, taking the rarest ones of each text, and the
+parts are treated alike until nothing is left. This finds every link in a bucket with about
+as many comparisons as it has texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sharecast.sources.tables import bounded_broadcast, checkpoint, read_table
 
@@ -29,8 +31,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 1000
-CENTRES, TURNS = 2, 3
-COUNTERS = 1 << 22
+SLACK = 1e-6  # for rounding, where whole numbers are compared with products
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -107,11 +108,10 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / max(1, a[1].sum() + b[1].sum() - shared))
 
 
-@pandas_udf(StructType([StructField("keys", ArrayType(LongType())), StructField("sketch", BinaryType())]))
+@pandas_udf(StructType([StructField("keys", ArrayType(LongType())), StructField("size", LongType())]))
 def band_keys(texts: pd.Series) -> pd.DataFrame:
-    """One key per band of a text's signature, none for texts without a word, and a byte of
-    each register."""
-    keys_of, sketches = [], []
+    """One key per band of a text's signature, none for texts without a word, and its number of shingles."""
+    keys_of, sizes = [], []
     for at in range(0, len(texts), TEXTS_AT_ONCE):
         bags = shingles(texts[at:at + TEXTS_AT_ONCE].tolist())
         rows = signatures(bags).view("uint64").reshape(len(bags), BANDS, BAND_ROWS)
@@ -119,28 +119,44 @@ def band_keys(texts: pd.Series) -> pd.DataFrame:
         for i in range(BAND_ROWS):
             keys = mixed(keys * np.uint64(31) + rows[:, :, i])
         keys_of += [k if len(b[0]) else [] for k, b in zip(keys.view("int64"), bags)]
-        sketches += [row.tobytes() for row in mixed(rows.reshape(len(bags), REGISTERS)).astype("uint8")]
-    return pd.DataFrame({"keys": keys_of, "sketch": sketches})
-
-
-@pandas_udf(DoubleType())
-def sketch_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of registers that agree, an estimate of the similarity."""
-    return pd.Series([np.mean(np.frombuffer(x, "uint8") == np.frombuffer(y, "uint8")) for x, y in zip(a, b)],
-                     dtype="float64")
-
-
-@pandas_udf(DoubleType())
-def text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Exact similarity of each pair of texts."""
-    return pd.Series([similarity(*shingles([x, y])) for x, y in zip(a, b)], dtype="float64")
+        sizes += [b[1].sum() for b in bags]
+    return pd.DataFrame({"keys": keys_of, "size": sizes})
+
+
+def compare_with_centre(a: str, b: str, least: int, split: bool, min_similarity: float) -> tuple:
+    """How text ``a`` lies to the centre ``b`` of a bucket whose smallest text has ``least`` shingles.
+
+    linked: whether they are similar. inner: whether a similar partner of ``a`` may have nothing
+    in common with it beyond the centre; such partners are smaller than the centre. missing: how
+    many shingles any other partner must share beyond the centre. outside: the shingles that
+    ``a`` has more often than the centre, and how much more often; left out unless ``split``."""
+    (keys, n), (others, m) = shingles([a, b])
+    _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
+    common = np.minimum(n[i], m[j])
+    shared, size, centre = common.sum(), n.sum(), m.sum()
+    linked = bool(shared / max(1, size + centre - shared) >= min_similarity)
+    if not split:
+        return linked, False, 0.0, []
+    part = min_similarity / (1 + min_similarity)
+    inner = bool(size < centre or not linked and shared >= part * (size + least) - SLACK)
+    n[i] -= common
+    outside = [(int(k), int(w)) for k, w in zip(keys[n > 0].view("int64"), n[n > 0])]
+    return linked, inner, 0.0 if linked else float(part * (size + centre) - shared), outside
+
+
+def compared(min_similarity: float):
+    @pandas_udf("linked boolean, inner boolean, missing double, outside array<struct<shingle: long, weight: long>>")
+    def compare(a: pd.Series, b: pd.Series, least: pd.Series, split: pd.Series) -> pd.DataFrame:
+        rows = [compare_with_centre(*row, min_similarity) for row in zip(a, b, least, split)]
+        return pd.DataFrame(rows, columns=["linked", "inner", "missing", "outside"])
+    return compare
 
 
 def components(links: DataFrame) -> DataFrame:
     """node and the smallest node it is linked to, directly or through others.
 
     Every round each node takes its label's own label and then the smallest around it, so
-    long chains shrink quickly. Labels only fall: when their sum stays, all are final."""
+    long chains shrink quickly. Labels only fall: when none differs any more, all are final."""
     a, b = F.col("a"), F.col("b")
     both = checkpoint(links.select(F.explode(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")),
                                                      F.struct(a, a.alias("b")), F.struct(b.alias("a"), b))))
@@ -151,7 +167,7 @@ def components(links: DataFrame) -> DataFrame:
         jumped = labels.join(ahead, "label").select(F.col("node").alias("b"), "next")
         labels = checkpoint(both.join(jumped, "b").groupBy(F.col("a").alias("node"))
                             .agg(F.min("next").alias("label")))
-        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        total = labels.agg(F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()[0]
         if total == before:
             return labels
         before = total
@@ -169,87 +185,35 @@ def with_both(pairs: DataFrame, rows: DataFrame, value: str, max_broadcast: int
     return pairs
 
 
-def linked_pairs(pairs: DataFrame, marked: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
-    """The rows of ``pairs`` (ids a and b, and more) whose texts are similar enough.
-
-    Signatures sort out most others before any text is read: an estimate that lies four
-    standard errors below ``min_similarity`` is taken as final."""
-    error = (min_similarity * (1 - min_similarity) / REGISTERS) ** 0.5
-    near = (with_both(pairs, marked, "sketch")
-            .where(sketch_similarity("sketch_a", "sketch_b") >= min_similarity - 4 * error)
-            .drop("sketch_a", "sketch_b"))
-    return (with_both(checkpoint(near.distinct()), rows, "text")
-            .where(text_similarity("text_a", "text_b") >= min_similarity)
-            .drop("text_a", "text_b").distinct())
-
-
-def bags_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list]]:
-    """Parts of the batches, each with the shingles of its texts."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            part = batch.iloc[at:at + TEXTS_AT_ONCE]
-            yield part, shingles(part["text"].tolist())
-
-
-def counter_of(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64(COUNTERS - 1)).astype("int64")
-
-
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """In how many texts the shingles of each counter occur: at least as many as any of them."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(COUNTERS, "int64")
-        for _, bags in bags_of(batches):
-            np.add.at(n, counter_of(np.concatenate([keys for keys, _ in bags])), 1)
-        used = np.flatnonzero(n)
-        yield pd.DataFrame({"counter": used, "n": n[used]})
-
-    found = (texts.select("text").mapInPandas(count, "counter long, n long")
-             .groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
-    counts = np.ones(COUNTERS, "int64")
-    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def rare_shingle_pairs(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs a and b with other labels among ``texts`` (id, label and text), with every pair of
-    at least ``min_similarity`` among them.
-
-    With its shingles in order from rare to common, a text of n shingles has its first one
-    in common with a similar text within the first (1 - ``min_similarity``) n; and behind that
-    place both must have as many left as the pair needs to share. So what thousands of texts
-    have in common brings two of them together only if little else is in them."""
-    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
-    slack = 1e-6  # for rounding: whole numbers are compared with products
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, bags in bags_of(batches):
-            rows = []
-            for keys, weights in bags:
-                n = counts.value[counter_of(keys)]
-                order = np.lexsort((keys, n))
-                before = np.cumsum(weights[order]) - weights[order]
-                size = weights.sum()
-                first = (before <= (1 - min_similarity) * size + slack) & (n[order] > 1)
-                rows.append((keys[order][first].view("int64"), before[first], size))
-            lengths = [len(keys) for keys, _, _ in rows]
-            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), lengths),
-                                "label": np.repeat(part["label"].to_numpy(), lengths),
-                                "shingle": np.concatenate([keys for keys, _, _ in rows]),
-                                "before": np.concatenate([before for _, before, _ in rows]),
-                                "size": np.repeat([size for _, _, size in rows], lengths)})
-
-    found = checkpoint(texts.select("id", "label", "text").mapInPandas(
-        rarest, "id long, label long, shingle long, before long, size long"))
-    mixed_ones = (found.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-                  .where("least < most").select("shingle"))
-    found = checkpoint(found.join(mixed_ones, "shingle"))
-    a, b = (found.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "label", "before", "size")])
-            for side in ("a", "b"))
-    shared = min_similarity / (1 + min_similarity) * (F.col("size_a") + F.col("size_b")) - slack
-    return (a.join(b, "shingle").where("label_a != label_b and (size_a < size_b or size_a = size_b and id_a < id_b)")
-            .where((F.col("size_a") - F.col("before_a") >= shared) & (F.col("size_b") - F.col("before_b") >= shared))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "label_a", "label_b"))
+def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Compare the texts of each bucket with its centre: pairs linked, and the buckets left to do.
+
+    ``met`` has a row per bucket (key) and text (own), with the text's class so far (label), its
+    number of shingles (size) and of companions in its first buckets (hub). The text with most
+    companions is the centre, since it is likely to be similar to most others. Buckets with the
+    same texts count once, and those of a single class are done."""
+    marks = [F.bit_xor(F.xxhash64(F.lit(i), "own")).alias(f"mark{i}") for i in (0, 1)]
+    buckets = (met.groupBy("key").agg(F.max(F.struct("hub", "own")).alias("centre"), F.min("size").alias("least"),
+                                      F.count(F.lit(1)).alias("n"), F.min("label").alias("first"),
+                                      F.max("label").alias("last"), *marks)
+               .where("first < last").dropDuplicates(["mark0", "mark1"]).select("key", "least", "n", F.col("centre.own").alias("b")))
+    placed = checkpoint(met.join(buckets, "key").where("own != b").withColumnRenamed("own", "a"))
+    pairs = placed.groupBy("a", "b").agg(F.min("least").alias("least"), (F.max("n") > 2).alias("split"))
+    result = compared(min_similarity)("text_a", "text_b", "least", "split")
+    done = checkpoint(with_both(checkpoint(pairs), texts, "text").select("a", "b", result.alias("r")).select("a", "b", "r.*"))
+
+    outside = done.select("a", "b", "linked", "missing", F.explode("outside").alias("o")).select("*", "o.*").drop("o")
+    common = (outside.groupBy("b", "shingle").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("settled"))
+              .where("n > 1 and not settled").drop("settled"))
+    # The rarest shingles come first. Once fewer are left than must be shared, the rest can't hold the first common one.
+    commoner = Window.partitionBy("a", "b").orderBy(F.desc("n"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    kept = (outside.join(common, ["b", "shingle"]).withColumn("left", F.sum("weight").over(commoner))
+            .where(F.col("linked") | (F.col("left") >= F.col("missing") - SLACK)))
+    parts = kept.select(F.xxhash64("b", "shingle").alias("key"), "a")
+    inner = placed.join(done.where("inner").select("a", "b"), ["a", "b"]).select(F.xxhash64("key", "b").alias("key"), "a")
+    known = placed.select("a", "label", "size", "hub").distinct()
+    rest = parts.unionByName(inner).distinct().join(known, "a").withColumnRenamed("a", "own")
+    return done.where("linked").select("a", "b"), checkpoint(rest)
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",
@@ -258,8 +222,9 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
 
     One row per input row. Equal texts are one class whatever their length, null counting
     as empty; other texts belong together if linked through pairs of at least
-    ``min_similarity``. Only one text of each set of copies is compared. Ids should be
-    unique: texts that share an id are compared as one document."""
+    ``min_similarity``. Only one text of each set of copies is compared. Ids of any type that
+    can be ordered will do. They should be unique: texts that share an id are compared as one
+    document. A text whose only id is null is compared with none and has a null class."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     marked = checkpoint(rows.select("id", F.xxhash64("text").alias("h1"),
                                     F.xxhash64(F.lit(1), "text").alias("h2"), band_keys("text").alias("bands"))
@@ -267,39 +232,21 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
     copies = marked.groupBy("h1", "h2").agg(F.min("id").alias("own"))
 
     banded = (marked.join(copies.select(F.col("own").alias("id")), "id", "semi")
-              .select(F.col("id").alias("own"), F.explode("keys").alias("key")))
-    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    open_rows = checkpoint(banded.join(shared, "key").withColumn("label", F.col("own")))
-    labels = open_rows.select("own", "label").distinct()
-    for turn in range(TURNS + 1):
-        # the smallest id at first, then some that change from turn to turn
-        places = [F.xxhash64("own", F.lit(turn), F.lit(i)) for i in range(CENTRES)] if turn else [F.col("own")]
-        mins = [F.min(F.struct(p.alias("place"), "own", "label")) for p in places]
-        centres = (open_rows.groupBy("key").agg(F.array(*mins).alias("centres"), F.min("label").alias("least"),
-                                                F.max("label").alias("most"), F.count(F.lit(1)).alias("n"))
-                   .where("least < most"))
-        if turn == TURNS:  # with that few texts, each has met all others
-            centres = centres.where(F.col("n") > CENTRES + 1)
-        met = checkpoint(open_rows.join(centres, "key").select("key", "own", "label", "centres"))
-        if met.isEmpty():
-            break
-        open_rows = met.drop("centres")
-        pairs = (met.select("own", "label", F.explode("centres").alias("c")).where("label != c.label")
-                 .select(F.col("own").alias("a"), F.col("c.own").alias("b"), F.col("label").alias("label_a"),
-                         F.col("c.label").alias("label_b")))
-        if not turn:  # most texts belong to the smallest centre they meet, so try that alone first
-            pairs = pairs.groupBy("a").agg(F.min("b").alias("b")).selectExpr("*", "a as label_a", "b as label_b")
-        if turn == TURNS:
-            left = open_rows.select(F.col("own").alias("id"), "label").distinct()
-            pairs = rare_shingle_pairs(rows.join(bounded_broadcast(checkpoint(left), 1_000_000), "id"), min_similarity)
-        found = checkpoint(linked_pairs(checkpoint(pairs.distinct()), marked, rows, min_similarity))
-        if found.isEmpty():
-            continue
-        joined = components(found.selectExpr("label_a as a", "label_b as b")).selectExpr("node as label", "label as to")
-        open_rows, labels = (checkpoint(x.join(joined, "label", "left").withColumn("label", F.coalesce("to", "label")))
-                             .select(*kept) for x, kept in ((open_rows, ("key", "own", "label")), (labels, ("own", "label"))))
-    classes = copies.join(labels, "own", "left").select(
-        "h1", "h2", F.coalesce("label", "own").alias("class_id"))
+              .select(F.col("id").alias("own"), "size", F.explode("keys").alias("key")))
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = checkpoint(banded.join(shared, "key").select(
+        "key", "own", "size", F.sum("n").over(Window.partitionBy("own")).alias("hub"), F.col("own").alias("label")))
+    found = []
+    while not met.isEmpty():
+        links, met = split_buckets(met, rows, min_similarity)
+        found.append(links)
+        if len(found) == 1:  # most links are found at once and settle most buckets
+            joined = components(links).select(F.col("node").alias("own"), F.col("label").alias("to"))
+            met = checkpoint(met.join(joined, "own", "left").withColumn("label", F.coalesce("to", "label")).drop("to"))
+    if found:
+        labels = components(reduce(DataFrame.unionByName, found)).withColumnRenamed("node", "own")
+        copies = copies.join(labels, "own", "left").withColumn("own", F.coalesce("label", "own"))
+    classes = copies.select("h1", "h2", F.col("own").alias("class_id"))
     return marked.join(classes, ["h1", "h2"]).select(F.col("id").alias(id_col), "class_id")
 
 

@@ -74,7 +74,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     One row per piece, as in PIECE_SCHEMA: where it starts in its document, its ids
     (little-endian unsigned 32-bit integers) and their CRC-32, and its place in a sequence.
     Null and empty texts consist of the end id. A group holds about ``group_docs`` documents
-    chosen by a hash of their id, so its work and memory stay the same for any number of
+    chosen by a hash of id and text, so its work and memory stay the same for any number of
     documents, while their count grows. Rows that repeat an id are packed as documents of
     their own."""
     groups = max(1, docs.count() // group_docs)
@@ -86,13 +86,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
         rows = []
         for doc, start, n, sequence, offset in pack_lengths([len(x) // 4 for x in ids], size):
             part = ids[doc][4 * start:4 * (start + n)]
-            rows.append((batch["id"][doc], start, n, zlib.crc32(part), len(ids[doc]) // 4,
+            own = batch["id"][doc]
+            rows.append((None if own is None else int(own), start, n, zlib.crc32(part), len(ids[doc]) // 4,
                          (key[0] << 32) + sequence, offset,
                          part if with_ids else None))
-        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")])
+        # objects, since a column of numbers with a null would round large ids
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE_SCHEMA.split(", ")], dtype="object")
 
-    group = F.pmod(F.xxhash64(F.col(id_col), F.lit("packing")), F.lit(groups))
-    return (docs.select(F.col(id_col).cast("long").alias("id"),
+    group = F.pmod(F.xxhash64(F.col(id_col), F.col(text), F.lit("packing")), F.lit(groups))
+    return (docs.select(F.col(id_col).cast("string").alias("id"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"), group.alias("group"))
             .groupBy("group").applyInPandas(pack, PIECE_SCHEMA))
 

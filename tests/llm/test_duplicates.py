@@ -69,6 +69,34 @@ def test_copies_among_pages_of_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_one_bucket_loses_no_link(spark, seed):
+    """Edited copies of one text, longer and shorter, just over and under the limit, all in one bucket."""
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(120)]
+    texts = [base[:100], base[:100] + ["x"], base[:99]] if not seed else []
+    for _ in range(3 if not seed else 60):
+        changed = base[:rng.randint(90, 120)] if rng.random() < 0.5 or not texts else list(rng.choice(texts))
+        for _ in range(rng.randint(0, 4)):
+            changed[rng.randrange(len(changed))] = f"e{rng.randrange(60)}"
+        texts.append(changed)
+    texts = sorted({" ".join(t) for t in texts})
+    bags = near_duplicates.shingles(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    met = spark.createDataFrame([(1, i, i, int(n.sum()), rng.randrange(5)) for i, (_, n) in enumerate(bags)],
+                                "key long, own long, label long, size long, hub long")
+    links = []
+    while not met.isEmpty():
+        found, met = near_duplicates.split_buckets(met, rows, 0.8)
+        links += [tuple(r) for r in found.collect()]
+    label = list(range(len(texts)))
+    for a, b in links:
+        assert near_duplicates.similarity(bags[a], bags[b]) >= 0.8
+        old, new = max(label[a], label[b]), min(label[a], label[b])
+        label = [new if x == old else x for x in label]
+    assert label == classes_by_brute_force(texts)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     got = {r["node"]: r["label"] for r in near_duplicates.components(chain).collect()}

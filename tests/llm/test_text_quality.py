@@ -20,9 +20,9 @@ def odd_docs(spark):
 
 
 def test_measures_count_what_they_say():
-    text = "a b c d\na b c e\n\na b c d\n# x y"
+    text = "a b c d\na b c e\n\na b c d\n# x\u00a0y"
     got = dict(zip(quality_rules.MEASURES, quality_rules.measure_text(text)))
-    assert got == {"n_words": 15, "word_chars": 15, "n_symbols": 1, "n_dup_lines": 1,
+    assert got == {"n_words": 14, "word_chars": 16, "n_symbols": 1, "n_dup_lines": 1,
                    "n_repeat_words": 11, "n_lines": 4, "n_upper": 0, "n_letters": 14}
 
 
