@@ -10,13 +10,14 @@ A band's bucket may hold thousands of texts, which are never all compared with e
 One of them, the centre, is compared with the rest. Texts that are similar to it are one
 class. Any other similar pair in the bucket must have shingles in common beyond those of the
 centre, so the bucket is split by such shingles, taking the rarest ones of each text, and the
-parts are treated alike until nothing is left. This finds every link in a bucket with about
-as many comparisons as it has texts.
+parts are treated alike until all hold only a few texts, which are compared in one go. This
+finds every link in a bucket with about as many comparisons as it has texts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 1000
+FEW = 32  # texts that may be compared with each other
 SLACK = 1e-6  # for rounding, where whole numbers are compared with products
 
 
@@ -152,6 +154,22 @@ def compared(min_similarity: float):
     return compare
 
 
+def links_among(min_similarity: float):
+    @pandas_udf("array<struct<a: int, b: int>>")
+    def link(buckets: pd.Series) -> pd.Series:
+        """Places of similar texts in each list, as many pairs as it takes to connect them."""
+        found = []
+        for texts in buckets:
+            bags, part, links = shingles(list(texts)), list(range(len(texts))), []
+            for i, j in combinations(range(len(bags)), 2):
+                if part[i] != part[j] and similarity(bags[i], bags[j]) >= min_similarity:
+                    links.append((i, j))
+                    part = [part[i] if p == part[j] else p for p in part]
+            found.append(links)
+        return pd.Series(found, dtype="object")
+    return link
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and the smallest node it is linked to, directly or through others.
 
@@ -185,9 +203,11 @@ def with_both(pairs: DataFrame, rows: DataFrame, value: str, max_broadcast: int
     return pairs
 
 
-def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float, few: int = FEW) -> tuple[DataFrame, DataFrame]:
     """Compare the texts of each bucket with its centre: pairs linked, and the buckets left to do.
 
+    Buckets of at most ``few`` texts are finished at once.
+
     ``met`` has a row per bucket (key) and text (own), with the text's class so far (label), its
     number of shingles (size) and of companions in its first buckets (hub). The text with most
     companions is the centre, since it is likely to be similar to most others. Buckets with the
@@ -197,7 +217,12 @@ def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float) -> tu
                                       F.count(F.lit(1)).alias("n"), F.min("label").alias("first"),
                                       F.max("label").alias("last"), *marks)
                .where("first < last").dropDuplicates(["mark0", "mark1"]).select("key", "least", "n", F.col("centre.own").alias("b")))
-    placed = checkpoint(met.join(buckets, "key").where("own != b").withColumnRenamed("own", "a"))
+    placed = checkpoint(met.join(buckets, "key").withColumnRenamed("own", "a"))
+    lists = (placed.where(F.col("n") <= few).select("key", F.col("a").alias("id")).join(texts, "id").groupBy("key")
+             .agg(F.collect_list(F.struct("id", "text")).alias("in")))
+    pair = F.explode(links_among(min_similarity)("in.text")).alias("pair")
+    among = lists.select("in.id", pair).select(F.expr("id[pair.a]").alias("a"), F.expr("id[pair.b]").alias("b"))
+    placed = placed.where((F.col("n") > few) & (F.col("a") != F.col("b")))
     pairs = placed.groupBy("a", "b").agg(F.min("least").alias("least"), (F.max("n") > 2).alias("split"))
     result = compared(min_similarity)("text_a", "text_b", "least", "split")
     done = checkpoint(with_both(checkpoint(pairs), texts, "text").select("a", "b", result.alias("r")).select("a", "b", "r.*"))
@@ -213,7 +238,7 @@ def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float) -> tu
     inner = placed.join(done.where("inner").select("a", "b"), ["a", "b"]).select(F.xxhash64("key", "b").alias("key"), "a")
     known = placed.select("a", "label", "size", "hub").distinct()
     rest = parts.unionByName(inner).distinct().join(known, "a").withColumnRenamed("a", "own")
-    return done.where("linked").select("a", "b"), checkpoint(rest)
+    return checkpoint(done.where("linked").select("a", "b").unionByName(among)), checkpoint(rest)
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",
@@ -238,9 +263,10 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_col:
         "key", "own", "size", F.sum("n").over(Window.partitionBy("own")).alias("hub"), F.col("own").alias("label")))
     found = []
     while not met.isEmpty():
-        links, met = split_buckets(met, rows, min_similarity)
+        # most links join a text to a centre, and settle most buckets before any is compared in full
+        links, met = split_buckets(met, rows, min_similarity, few=FEW if found else 0)
         found.append(links)
-        if len(found) == 1:  # most links are found at once and settle most buckets
+        if len(found) == 1:
             joined = components(links).select(F.col("node").alias("own"), F.col("label").alias("to"))
             met = checkpoint(met.join(joined, "own", "left").withColumn("label", F.coalesce("to", "label")).drop("to"))
     if found:

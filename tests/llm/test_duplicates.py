@@ -69,8 +69,8 @@ def test_copies_among_pages_of_one_template(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()} == want
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_one_bucket_loses_no_link(spark, seed):
+@pytest.mark.parametrize("seed, few", [(0, 0), (1, 12)])
+def test_one_bucket_loses_no_link(spark, seed, few):
     """Edited copies of one text, longer and shorter, just over and under the limit, all in one bucket."""
     rng = random.Random(seed)
     base = [f"w{i}" for i in range(120)]
@@ -87,7 +87,7 @@ def test_one_bucket_loses_no_link(spark, seed):
                                 "key long, own long, label long, size long, hub long")
     links = []
     while not met.isEmpty():
-        found, met = near_duplicates.split_buckets(met, rows, 0.8)
+        found, met = near_duplicates.split_buckets(met, rows, 0.8, few)
         links += [tuple(r) for r in found.collect()]
     label = list(range(len(texts)))
     for a, b in links:
