@@ -33,7 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     Different texts that share an id or have none are documents of their own. One without an
     id is kept only where no other of its class has one."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumn("_key", F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")))
     classes = near_duplicate_classes(keyed, id_col="_key").distinct()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
     heads = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(first).select("first._key")
