@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sharecast import ROUTE
 from sharecast.functions.columns import finite_or, ratio_if_positive
 from sharecast.operators.panel import by_route, market_window, route_window, series_window
+from sharecast.operators.quantiles import group_quantiles
 
 KEYS = ("product", "origin_city", "destination_city", "date")
 
@@ -143,16 +144,13 @@ def size_quartile_edges(panel: DataFrame, approx_accuracy: int | None = None) ->
 
     Rows of one route-month share one volume, ``total_weight``; it is taken as it stands, since
     a new sum could differ from it in the last digit and put a route on an edge into the next
-    bucket. The panel is first reduced to
-    (month, route, volume, rows) and the percentile is weighted by the row
-    count: the aggregation buffer holds distinct route volumes, not rows. With
-    ``approx_accuracy`` the edges come from ``percentile_approx`` instead, whose
-    rank error is at most n / accuracy."""
+    bucket. The panel is first reduced to (month, route, volume, rows), and a volume counts
+    once per row. With ``approx_accuracy`` the edges come from ``percentile_approx`` instead,
+    whose rank error is at most n / accuracy."""
     routes = (panel.groupBy("date", *ROUTE)
               .agg(F.max("total_weight").alias("v"), F.count(F.lit(1)).alias("n")))
     if approx_accuracy is None:
-        edges = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
-        return routes.groupBy("date").agg(edges.alias("_edges"))
+        return group_quantiles(routes, ["date"], "v", weight="n").select("date", F.col("quantiles").alias("_edges"))
     # approximate edges must be weighted by rows too: expand a route to its row count
     rows = routes.withColumn("_r", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
     return rows.groupBy("date").agg(

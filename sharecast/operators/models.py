@@ -17,10 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
+                                   RandomForestRegressor)
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharecast.operators.evaluation import early_stop
+from sharecast.sources.tables import scratch_path
+
 # Model names and their tie order in selection.
 MODEL_ORDER = ("boosted_trees", "random_forest", "linear")
 
@@ -28,6 +32,7 @@ MODEL_ORDER = ("boosted_trees", "random_forest", "linear")
 # rows per leaf.
 BOOSTED_PARAMS = dict(maxIter=200, stepSize=0.1, maxDepth=6, seed=42, minInstancesPerNode=20,
                       maxBins=255)
+MIN_SPLIT_ROWS = 5  # a forest node with fewer rows is not split
 FOREST_PARAMS = dict(numTrees=100, maxDepth=8, minInstancesPerNode=2, seed=42,
                      featureSubsetStrategy="all")
 
@@ -95,6 +100,67 @@ def random_forest(label: str = "label", **overrides) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol=label, **params)
 
 
+def fit_forest(train: DataFrame, label: str = "label", min_split: int = MIN_SPLIT_ROWS,
+               **overrides) -> RandomForestRegressionModel:
+    """A random forest whose nodes are only split if at least ``min_split`` rows reach them.
+
+    MLlib bounds the rows of a leaf but not those of a split, so smaller splits are folded
+    back into leaves after the fit, each with the mean of its rows as prediction."""
+    model = random_forest(label, **overrides).fit(train)
+    path = scratch_path(train.sparkSession, "forest")
+    model.save(f"{path}/fitted")
+    return fold_small_splits(train.sparkSession, f"{path}/fitted", f"{path}/folded", min_split)
+
+
+def fold_small_splits(spark, fitted: str, folded: str, min_split: int) -> RandomForestRegressionModel:
+    """Copy the forest saved in ``fitted`` to ``folded`` without its splits of fewer than ``min_split`` rows.
+
+    Node ids count a tree's nodes from 0, parents before children, so those that stay are
+    numbered anew."""
+    saved = spark.read.parquet(f"{fitted}/data")
+    nodes = saved.select("treeID", "nodeData.*")
+    small = F.col("rawCount") < min_split
+    orphans = nodes.where(small & (F.col("leftChild") >= 0)).select(
+        "treeID", F.explode(F.array("leftChild", "rightChild")).alias("id"))
+    place = F.row_number().over(Window.partitionBy("treeID").orderBy("id")) - 1
+    kept = nodes.join(orphans, ["treeID", "id"], "anti").withColumn("new", place)
+    for side in ("leftChild", "rightChild"):
+        moved = kept.select("treeID", F.col("id").alias(side), F.col("new").alias("_new"))
+        child = F.when(small, F.lit(-1)).otherwise(F.coalesce("_new", F.lit(-1)))
+        kept = kept.join(moved, ["treeID", side], "left").withColumn(side, child).drop("_new")
+    leaf = F.struct(F.lit(-1).alias("featureIndex"), F.array().cast("array<double>").alias("leftCategoriesOrThreshold"),
+                    F.lit(-1).alias("numCategories"))
+    kept = kept.withColumns({"id": F.col("new"), "gain": F.when(small, F.lit(-1.0)).otherwise(F.col("gain")),
+                             "split": F.when(small, leaf).otherwise(F.col("split"))})
+    node = F.struct(*[F.col(f).cast(t) for f, t in nodes.drop("treeID").dtypes]).cast(saved.schema["nodeData"].dataType)
+    kept.select("treeID", node.alias("nodeData")).write.parquet(f"{folded}/data")
+    spark.read.parquet(f"{fitted}/treesMetadata").write.parquet(f"{folded}/treesMetadata")
+    spark.read.text(f"{fitted}/metadata").coalesce(1).write.text(f"{folded}/metadata")
+    return RandomForestRegressionModel.load(folded)
+
+
+def fit_until_stalled(train: DataFrame, validation: DataFrame, label: str = "label", patience: int = 50,
+                      **overrides) -> tuple[GBTRegressionModel, list[float], int]:
+    """Boosted trees that are given up once ``patience`` rounds bring no lower validation error.
+
+    Twice ``patience`` rounds are fitted first; as long as the error still falls near their
+    end, twice as many, up to the full number. A longer fit repeats the rounds of a shorter
+    one exactly, so the result is that of stopping on the way. Returns the model, the RMSE
+    after each round up to the stop, and the best round; a fit with that many rounds gives
+    the best model. Without validation rows all rounds are fitted, and there are no errors."""
+    most = overrides.pop("maxIter", BOOSTED_PARAMS["maxIter"])
+    if validation.isEmpty():
+        return boosted_trees(label, maxIter=most, **overrides).fit(train), [], most
+    rounds = min(most, 2 * patience)
+    while True:
+        model = boosted_trees(label, maxIter=rounds, **overrides).fit(train)
+        losses = [float(x) ** 0.5 for x in model.evaluateEachIteration(validation, "squared")]
+        best, stop = early_stop(losses, patience)
+        if rounds == most or stop < rounds or stop - best >= patience:
+            return model, losses[:stop], best
+        rounds = min(most, 2 * rounds)
+
+
 def linear_shap_means(sample: DataFrame, fit: LinearFit) -> DataFrame:
     """Mean absolute SHAP value per input of a linear model on ``sample``.
 

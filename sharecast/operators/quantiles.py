@@ -1,14 +1,11 @@
-"""Exact, linearly interpolated quantiles with bounded memory.
+"""Exact, linearly interpolated quantiles of many groups at once, with bounded memory.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer; over a whole column that is one task holding the column.
-Here a first aggregate finds, per column, the count and approximate values
-just below and above each target rank (``percentile_approx``, rank error at
-most n / accuracy). A second, grouped pass counts the values below each lower
-edge and gathers the distinct values between the edges with their counts; only
-those few pairs reach the driver, where the exact order statistics are read off. If an
-approximate edge misses its rank, the bracket widens to the column's ends and
-the pass repeats.
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation
+buffer. Here approximate values just below and above each wanted rank
+(``percentile_approx``, rank error at most n / accuracy) narrow the search first. A second
+aggregate counts what lies below each such bracket and how often each value in it occurs;
+running totals over those few values then find the exact ones. All of it happens in
+Spark: only finished quantiles leave it.
 
 Position convention: quantile p sits at p * (n - 1) in sorted order, linearly
 interpolated between its neighbours (DuckDB ``quantile_cont``, pandas default).
@@ -16,126 +13,56 @@ interpolated between its neighbours (DuckDB ``quantile_cont``, pandas default).
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _long_form(df: DataFrame, columns) -> DataFrame:
-    """(column_name, value) pairs of the non-null values of ``columns``."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("double").alias("value")) for c in columns])
-    return df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull())
-
-
-def _bracket_pass(df: DataFrame, columns, probs, accuracy: int):
-    margin = 2.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__n"), F.min(x).alias(f"{c}__min"),
-                 F.max(x).alias(f"{c}__max"),
-                 F.percentile_approx(x, lo_p + hi_p, accuracy).alias(f"{c}__edges")]
-    first = df.agg(*aggs).first()
-    stats = {}
-    k = len(probs)
-    for c in columns:
-        edges = first[f"{c}__edges"] or []
-        stats[c] = {"min": first[f"{c}__min"], "max": first[f"{c}__max"],
-                    "non_null": first[f"{c}__n"],
-                    "brackets": [(edges[i], edges[k + i]) if edges else (None, None)
-                                 for i in range(k)]}
-    return stats
-
-
-def column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 10000,
-                 max_bracket: int = 200_000):
-    """Per column: dict(min, max, non_null, quantiles=[...]) with exact quantiles.
-
-    A bracket holds about 4 * n / accuracy values; when that would exceed
-    ``max_bracket`` the brackets are estimated once more with a proportionally
-    higher accuracy, so what reaches the driver stays bounded as n grows."""
-    columns = list(columns)
-    stats = _bracket_pass(df, columns, probs, accuracy)
-    largest = max((s["non_null"] or 0) for s in stats.values()) if stats else 0
-    if 4 * largest / accuracy > max_bracket:
-        stats = _bracket_pass(df, columns, probs, int(math.ceil(4 * largest / max_bracket)))
-    _resolve(df, columns, probs, stats)
-    for c in columns:
-        stats[c].pop("brackets")
-    return stats
-
-
-def _targets(n: int, p: float):
-    pos = p * (n - 1)
-    k0 = math.floor(pos)
-    return pos, k0, min(k0 + 1, n - 1)
-
-
-def _resolve(df: DataFrame, columns, probs, stats, attempts: int = 2) -> None:
-    """Exact order statistics from one grouped pass per attempt.
-
-    Each value is tagged once per pending (column, quantile): values below the
-    bracket count under a single "below" key, values inside keep their own key,
-    values above are dropped. Grouping gives the rank offset and the (value,
-    count) pairs of every bracket at once."""
-    long = _long_form(df, columns)
-    for c in columns:
-        stats[c]["quantiles"] = [None] * len(probs)
-    pending = [(c, i) for c in columns if stats[c]["non_null"] for i in range(len(probs))]
-    for attempt in range(attempts):
-        if not pending:
-            return
-        if attempt > 0:
-            for c, i in pending:
-                stats[c]["brackets"][i] = (stats[c]["min"], stats[c]["max"])
-        tags = []
-        for c, i in pending:
-            lo, hi = stats[c]["brackets"][i]
-            mine = F.col("column_name") == c
-            tags.append(F.when(mine & (F.col("value") <= hi), F.struct(
-                F.lit(i).alias("q"), (F.col("value") < lo).alias("below"),
-                F.when(F.col("value") >= lo, F.col("value")).alias("v"))))
-        tagged = (long.select("column_name", F.explode(F.array(*tags)).alias("t"))
-                  .where(F.col("t").isNotNull()).select("column_name", "t.*"))
-        groups = tagged.groupBy("column_name", "q", "below", "v").agg(F.count(F.lit(1)).alias("cnt"))
-        below, pairs = {}, {}
-        for r in groups.collect():
-            key = (r["column_name"], r["q"])
-            if r["below"]:
-                below[key] = r["cnt"]
-            else:
-                pairs.setdefault(key, []).append((r["v"], r["cnt"]))
-        unresolved = []
-        for c, i in pending:
-            vals = sorted(pairs.get((c, i), []))
-            pos, k0, k1 = _targets(stats[c]["non_null"], probs[i])
-            start = below.get((c, i), 0)
-            v0, v1 = _order_stat(vals, start, k0), _order_stat(vals, start, k1)
-            if v0 is None or v1 is None:
-                unresolved.append((c, i))
-            else:
-                stats[c]["quantiles"][i] = v0 + (pos - k0) * (v1 - v0)
-        pending = unresolved
-
-
-def _order_stat(vals, start: int, k: int):
-    """Value at 0-based rank ``k`` given sorted (value, count) pairs whose first
-    pair starts at rank ``start``; None if the rank falls outside."""
-    if k < start:
-        return None
-    seen = start
-    for v, cnt in vals:
-        if k < seen + cnt:
-            return v
-        seen += cnt
-    return None
-
-
-def approx_column_stats(df: DataFrame, columns, probs=(0.25, 0.5, 0.75), accuracy: int = 10000):
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def group_quantiles(df: DataFrame, groups, value: str, probs=QUARTILES, accuracy: int = 10000,
+                    weight: str | None = None) -> DataFrame:
+    """One row per group: ``groups``, non_null, min, max and quantiles (an array as long as ``probs``).
+
+    Null values don't count, and a group of nulls has no row. With ``weight``, a whole number,
+    a row counts as that many. ``df`` is read twice, so it should be cheap to recompute."""
+    groups = list(groups)
+    rows = df.select(*groups, F.col(value).cast("double").alias("_v"), *([weight] if weight else [])).where("_v is not null")
+    single = rows.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col(weight).cast("int")))) if weight else rows
+    margin = 3.0 / accuracy  # the error, and a rank for each neighbour
+    edges = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    found = single.groupBy(*groups).agg(
+        F.count("_v").alias("non_null"), F.min("_v").alias("min"), F.max("_v").alias("max"),
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    k, few = len(probs), F.col("non_null") <= accuracy
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("non_null") - 1)).alias("at"),
+                                          F.when(few, F.col("min")).otherwise(F.col("_edges")[i]).alias("low"),
+                                          F.when(few, F.col("max")).otherwise(F.col("_edges")[k + i]).alias("high"))
+                                 for i, p in enumerate(probs)])).alias("_w")
+    brackets = found.select(*groups, "non_null", "min", "max", wanted)
+    key = [*groups, "non_null", "min", "max", "_w"]
+    # Values below the bracket count together, under null, which comes first.
+    cells = (rows.join(brackets, groups).where("_v <= _w.high")
+             .groupBy(*key, F.when(F.col("_v") >= F.col("_w.low"), F.col("_v")).alias("_v"))
+             .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")))
+    so_far = Window.partitionBy(*key).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.withColumn("_end", F.sum("_n").over(so_far))
+    below, above = (F.min(F.when(F.col("_end") > rank, F.col("_v"))) for rank in (F.floor("_w.at"), F.ceil("_w.at")))
+    exact = below + (F.max(F.col("_w.at")) - F.floor(F.max(F.col("_w.at")))) * (above - below)
+    return (cells.groupBy(*key).agg(exact.alias("_q")).groupBy(*groups, "non_null", "min", "max")
+            .agg(F.sort_array(F.collect_list(F.struct("_w.i", "_q")))["_q"].alias("quantiles")))
+
+
+def column_stats(df: DataFrame, columns, probs=QUARTILES, accuracy: int = 10000) -> dict:
+    """Per column: dict(min, max, non_null, quantiles=[...]) with exact quantiles."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
+    long = df.select(F.explode(pairs).alias("p")).select("p.*")
+    none = {"min": None, "max": None, "non_null": 0, "quantiles": [None] * len(probs)}
+    found = {r["column_name"]: {c: r[c] for c in none} for r in group_quantiles(
+        long, ["column_name"], "value", probs, accuracy).collect()}
+    return {c: found.get(c, none) for c in columns}
+
+
+def approx_column_stats(df: DataFrame, columns, probs=QUARTILES, accuracy: int = 10000) -> dict:
     """As ``column_stats`` but quantiles straight from ``percentile_approx``
     (one pass; rank error at most non_null / accuracy)."""
     aggs = []

@@ -173,7 +173,7 @@ def fit_models(train: DataFrame, label: str, boosted: dict, forest: dict) -> dic
     try:
         fits = {
             "boosted_trees": lambda: mo.boosted_trees(label, **boosted).fit(train),
-            "random_forest": lambda: mo.random_forest(label, **forest).fit(train),
+            "random_forest": lambda: mo.fit_forest(train, label, **forest),
             "linear": lambda: mo.fit_least_squares(train, fo.MODEL_FEATURES, label),
         }
         with ThreadPoolExecutor(max_workers=len(fits)) as pool:
@@ -183,6 +183,13 @@ def fit_models(train: DataFrame, label: str, boosted: dict, forest: dict) -> dic
         train.unpersist()
 
 
+def scaled_splits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, FittedScaler, DataFrame]:
+    """The feature panel, its fitted scaler, and its scaled rows with split and assembled inputs."""
+    feats = feature_frame(spark, tables_dir)
+    scaler = DomainScaler().fit(feats)
+    return feats, scaler, checkpoint(mo.assemble(ev.temporal_split(scaler.transform(feats)), fo.MODEL_FEATURES))
+
+
 def compare(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
             forest: dict | None = None) -> Comparison:
     """Run (or reuse) the comparison: scale, split, fit, score and pick the winner.
@@ -198,9 +205,7 @@ def compare(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
            tuple(sorted(boosted.items())), tuple(sorted(forest.items())))
     if key in _RUNS:
         return _RUNS[key]
-    feats = feature_frame(spark, tables_dir)
-    scaler = DomainScaler().fit(feats)
-    scaled = checkpoint(mo.assemble(ev.temporal_split(scaler.transform(feats)), fo.MODEL_FEATURES))
+    feats, scaler, scaled = scaled_splits(spark, tables_dir)
     models = fit_models(scaled.where(F.col("split") == "train"), "weight_share", boosted, forest)
     metrics = _collected_metrics(spark, _score(models, scaled, "weight_share"))
     best = ev.select_best(metrics, mo.MODEL_ORDER).first()
@@ -239,30 +244,27 @@ def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random forest (100 trees, depth 8, min leaf 2) fitted on the scaled training
+    """Random forest (100 trees, depth 8, min split 5, min leaf 2) fitted on the scaled training
     months; returns each row's prediction on the scaled share axis."""
     run = compare(spark, tables_dir)
     return _prediction_frame(run, "random_forest", run.scaled).select(
         *KEYS, "split", "weight_share", "prediction")
 
 
-def early_stopped_boosting(spark: SparkSession, tables_dir: str, patience: int = 50) -> DataFrame:
-    """Validation RMSE after every boosting round and where early stopping ends.
+def early_stopped_boosting(spark: SparkSession, tables_dir: str, patience: int = 50, **boosted) -> DataFrame:
+    """Boost until ``patience`` rounds bring no lower validation error, and list all rounds up to there.
 
-    Stopping keeps the best round once ``patience`` further rounds bring no
-    improvement; with no validation rows, all rounds are kept."""
-    run = compare(spark, tables_dir)
-    model = run.models["boosted_trees"]
-    val = run.scaled.where(F.col("split") == "validation")
-    rounds = model.getNumTrees
-    if val.isEmpty():
-        losses, kept, stop = [None] * rounds, rounds, rounds
-    else:
-        losses = [float(x) ** 0.5 for x in model.evaluateEachIteration(val, "squared")]
-        kept, stop = ev.early_stop(losses, patience)
-    rows = [(i, losses[i - 1], i <= stop, i == kept) for i in range(1, rounds + 1)]
-    return spark.createDataFrame(
-        rows, "round int, validation_rmse double, trained boolean, best_round boolean")
+    ``kept`` marks the rounds of the best model, ``best_round`` its last one. Without
+    validation rows every round is fitted and kept, with no error to report."""
+    scaled = scaled_splits(spark, tables_dir)[2]
+    train, validation = (scaled.where(F.col("split") == s).persist() for s in ("train", "validation"))
+    try:
+        _, losses, best = mo.fit_until_stalled(train, validation, "weight_share", patience, **boosted)
+    finally:
+        train.unpersist()
+        validation.unpersist()
+    rows = [(i, loss, i <= best, i == best) for i, loss in enumerate(losses or [None] * best, start=1)]
+    return spark.createDataFrame(rows, "round int, validation_rmse double, kept boolean, best_round boolean")
 
 
 def _attribution_sample(run: Comparison) -> DataFrame:

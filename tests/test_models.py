@@ -210,3 +210,35 @@ def test_backtest_baseline_equals_the_naive_backtest(spark, tables_small):
         assert got[m]["rows"] == w["rows"]
         assert math.isclose(got[m]["rmse"], w["rmse"], rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(got[m]["mae"], w["mae"], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_boosting_stops_when_validation_stalls(spark):
+    """A step that a few rounds learn, and labels of pure noise beside it."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=600)
+    y = (x > 0) * 4.0 + rng.normal(size=600)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "a double, label double")
+    data = mo.assemble(df, ["a"]).persist()
+    train, validation = data.where("a < -0.3 or a > 0.3"), data.where("abs(a) <= 0.3")
+    model, losses, best = mo.fit_until_stalled(train, validation, patience=4, maxIter=60, maxDepth=2)
+    assert model.getNumTrees < 60 and len(losses) == best + 4 and losses[best - 1] == min(losses)
+    full = [v ** 0.5 for v in mo.boosted_trees(maxIter=60, maxDepth=2).fit(train).evaluateEachIteration(validation, "squared")]
+    assert ev.early_stop(full, 4) == (best, len(losses)) and np.allclose(full[:len(losses)], losses)
+    model, losses, best = mo.fit_until_stalled(train, validation.limit(0), patience=4, maxIter=9, maxDepth=2)
+    assert (model.getNumTrees, losses, best) == (9, [], 9)
+
+
+def test_forest_splits_no_node_of_fewer_rows_than_wanted(spark):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(float(a), float(a * a + b)) for a, b in rng.normal(size=(400, 2))], "a double, label double")
+    data = mo.assemble(df, ["a"]).persist()
+
+    def splits(model):
+        return [r for r in ex.node_table(spark, model)[0].collect() if r["left"] >= 0]
+
+    plain, folded = mo.random_forest(numTrees=5, maxBins=300).fit(data), mo.fit_forest(data, numTrees=5, maxBins=300)
+    assert min(r["cover"] for r in splits(plain)) < 5 <= min(r["cover"] for r in splits(folded))
+    assert [r["cover"] for r in splits(plain) if r["cover"] >= 5] == [r["cover"] for r in splits(folded)]
+    a, b = ([r[0] for r in m.transform(data).orderBy("a").select("prediction").collect()] for m in (plain, folded))
+    assert 0 < np.mean(np.abs(np.subtract(a, b)) > 1e-12) < 0.7
+    assert np.allclose(mo.fit_forest(data, numTrees=5, maxBins=300, min_split=4).transform(data).agg(F.sum("prediction")).first()[0], sum(a))

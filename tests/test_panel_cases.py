@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharecast.operators import cleaning, features as fo, panel as po
-from sharecast.operators.quantiles import approx_column_stats, column_stats
+from sharecast.operators.quantiles import approx_column_stats, column_stats, group_quantiles
 from sharecast.operators.ranking import global_rank
 from sharecast.operators.scaling import DomainScaler, SimpleScaler, robust_then_minmax
 from sharecast.plans.panel_jobs import build_panel
@@ -222,5 +222,21 @@ def test_exact_quantiles_with_a_tight_bracket_bound(spark):
     rng = np.random.default_rng(12)
     vals = rng.normal(size=4000)
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    st = column_stats(df, ["v"], accuracy=50, max_bracket=20)["v"]
+    st = column_stats(df, ["v"], accuracy=50)["v"]
     assert np.allclose(st["quantiles"], np.quantile(vals, [0.25, 0.5, 0.75]), atol=1e-12)
+
+
+def test_quantiles_of_all_groups_match_numpy(spark):
+    """Groups of 1 to 3,000 values with ties, nulls and weights, narrowed down roughly and finely."""
+    rng = np.random.default_rng(13)
+    groups = {g: np.round(rng.normal(size=n), 1 if g % 2 else 6) for g, n in enumerate([1, 2, 7, 90, 150, 3000])}
+    rows = [(g, float(v), int(rng.integers(1, 4))) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows + [(0, None, 5), (99, None, 1)], "g int, v double, n int")
+    for accuracy in (20, 10000):
+        for weight in (None, "n"):
+            got = {r["g"]: r for r in group_quantiles(df, ["g"], "v", (0.0, 0.3, 0.5, 1.0), accuracy, weight).collect()}
+            assert got.keys() == groups.keys()
+            for g in groups:
+                vals = np.repeat(*np.array([(v, n if weight else 1) for h, v, n in rows if h == g]).T.astype(object).tolist())
+                assert np.allclose(got[g]["quantiles"], np.quantile(vals.astype(float), [0, 0.3, 0.5, 1]), atol=1e-12)
+                assert got[g]["non_null"] == len(vals)
