@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 6
 REGISTERS = BANDS * BAND_ROWS
 TEXTS_AT_ONCE = 1000
-FEW = 32  # texts that may be compared with each other
+FEW = 256  # texts of a bucket that may be compared with each other
 SLACK = 1e-6  # for rounding, where whole numbers are compared with products
 
 
