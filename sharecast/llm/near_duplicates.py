@@ -191,14 +191,18 @@ def components(links: DataFrame) -> DataFrame:
         before = total
 
 
-def with_both(pairs: DataFrame, rows: DataFrame, value: str, max_broadcast: int = 1_000_000) -> DataFrame:
-    """``pairs`` of ids a and b with the ``value`` that ``rows`` have for each.
+def rows_of(rows: DataFrame, ids: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+    """The ``rows`` with one of the ``ids`` (column id).
 
-    Only values that occur in a pair are shuffled: the others are dropped where they are
-    read, as long as there are at most ``max_broadcast`` ids to look for."""
+    Others are dropped where they are read, not shuffled, as long as there are at most
+    ``max_broadcast`` ids to look for."""
+    return rows.join(bounded_broadcast(ids.select("id").distinct(), max_broadcast), "id", "semi")
+
+
+def with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """``pairs`` of ids a and b with the ``value`` that ``rows`` have for each."""
     for side in ("a", "b"):
-        ids = pairs.select(F.col(side).alias("id")).distinct()
-        found = rows.join(bounded_broadcast(ids, max_broadcast), "id", "semi")
+        found = rows_of(rows, pairs.select(F.col(side).alias("id")))
         pairs = pairs.join(found.select(F.col("id").alias(side), F.col(value).alias(f"{value}_{side}")), side)
     return pairs
 
@@ -218,7 +222,8 @@ def split_buckets(met: DataFrame, texts: DataFrame, min_similarity: float, few:
                                       F.max("label").alias("last"), *marks)
                .where("first < last").dropDuplicates(["mark0", "mark1"]).select("key", "least", "n", F.col("centre.own").alias("b")))
     placed = checkpoint(met.join(buckets, "key").withColumnRenamed("own", "a"))
-    lists = (placed.where(F.col("n") <= few).select("key", F.col("a").alias("id")).join(texts, "id").groupBy("key")
+    small = placed.where(F.col("n") <= few).select("key", F.col("a").alias("id"))
+    lists = (small.join(rows_of(texts, small), "id").groupBy("key")
              .agg(F.collect_list(F.struct("id", "text")).alias("in")))
     pair = F.explode(links_among(min_similarity)("in.text")).alias("pair")
     among = lists.select("in.id", pair).select(F.expr("id[pair.a]").alias("a"), F.expr("id[pair.b]").alias("b"))
