@@ -12,6 +12,7 @@ from sharecast.operators import features as fo
 from sharecast.operators import panel as panel_ops
 from sharecast.operators.panel import series_window
 from sharecast.operators.ranking import global_rank, leader_of
+from sharecast.plans.feature_jobs import _FEATURE_CTES
 from sharecast.plans.panel_jobs import SHARE_PANEL_CTES, build_panel, clean_shipment_lines
 from sharecast.sources.tables import bounded_broadcast, checkpoint, read_table
 
@@ -29,6 +30,27 @@ def route_leaders_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*ROUTE, "product", "date", "weight_share", "product_trend"))
 
 
+def service_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that a route lacks in the latest month but routes of its size carry.
+
+    ``peer_share`` is the product's mean share over its panel rows on routes of the same size
+    quartile, ``peer_routes`` their number; the weight it could bring is that share of the
+    route's volume. Only codes in the product list count, and all such pairs are returned."""
+    panel = checkpoint(build_panel(spark, tables_dir))
+    sized = fo.peer_comparison(fo.route_characteristics(panel_ops.by_route(panel)), source=panel)
+    latest = checkpoint(panel_ops.latest_period(sized))
+    codes = read_table(spark, tables_dir, "products").select(F.col("product_code").alias("product")).distinct()
+    peers = (latest.join(bounded_broadcast(codes, MAX_CODE_LIST_ROWS), "product", "semi")
+             .groupBy("route_size_quartile", "product")
+             .agg(F.count(F.lit(1)).alias("peer_routes"), F.avg("weight_share").alias("peer_share"))
+             .where("peer_share > 0"))
+    routes = latest.groupBy(*ROUTE, "date", "route_size_quartile").agg(F.max("route_total_volume").alias("volume"))
+    carried = latest.where("weight_share > 0").select(*ROUTE, "product")
+    return (routes.join(peers, "route_size_quartile").join(carried, [*ROUTE, "product"], "anti")
+            .select(*ROUTE, "product", "date", "route_size_quartile", "peer_routes", "peer_share",
+                    (F.col("peer_share") * F.col("volume")).alias("potential_weight")))
+
+
 def top_product_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One leading product per route in the latest month; ties to the first code."""
     latest = panel_ops.latest_period(build_panel(spark, tables_dir))
@@ -342,3 +364,21 @@ SELECT product, origin_city, destination_city, date, revenue_per_chargeable_kg,
                      THEN revenue_per_chargeable_kg / previous_yield - 1 < -0.1 END, FALSE) AS eroding
 FROM with_prev
 """
+
+SERVICE_OPPORTUNITIES_SQL = _FEATURE_CTES + """,
+newest AS (SELECT * FROM quartiles WHERE date = (SELECT max(date) FROM panel)),
+routes AS (
+  SELECT origin_city, destination_city, date, route_size_quartile, max(route_total_volume) AS volume
+  FROM newest GROUP BY ALL
+),
+peers AS (
+  SELECT route_size_quartile, product, count(*) AS peer_routes, avg(weight_share) AS peer_share
+  FROM newest WHERE product IN (SELECT product_code FROM products) GROUP BY ALL
+)
+SELECT r.origin_city, r.destination_city, p.product, r.date, r.route_size_quartile, p.peer_routes, p.peer_share,
+       p.peer_share * r.volume AS potential_weight
+FROM routes r JOIN peers p USING (route_size_quartile)
+WHERE p.peer_share > 0 AND NOT EXISTS (
+  SELECT 1 FROM newest l WHERE l.origin_city = r.origin_city AND l.destination_city = r.destination_city
+                           AND l.product = p.product AND l.weight_share > 0)
+"""
