@@ -167,16 +167,22 @@ def ensemble_shap(trees, weights, x: np.ndarray) -> np.ndarray:
     return phi
 
 
-def mean_abs_shap(rows: DataFrame, nodes: DataFrame, weights, features,
-                  average: bool = False, tree_groups: int | None = None) -> DataFrame:
-    """Mean absolute SHAP value per input over ``rows``.
-
-    ``weights`` are the trees' weights in the prediction; ``average`` divides by
-    the number of trees (a forest averages its trees). The work is split by
-    tree, not by row: TreeSHAP's cost grows with the trees, and ``rows`` is a
-    bounded attribution sample. Each of ``tree_groups`` tasks explains all rows
-    with its share of the trees; Spark then adds the groups' values per row and
-    input and averages their absolute values."""
+def ensemble_base(nodes: DataFrame, weights, average: bool = False) -> float:
+    """The ensemble's prediction with no input known; the nodes' number doesn't grow with the data."""
+    leaves = nodes.where("left < 0").groupBy("tree").agg(
+        (F.sum(F.col("cover") * F.col("value")) / F.sum("cover")).alias("mean")).collect()
+    total = sum(weights[r["tree"]] * r["mean"] for r in leaves)
+    return total / len(weights) if average else total
+
+
+def row_shap(rows: DataFrame, nodes: DataFrame, weights, features,
+             average: bool = False, tree_groups: int | None = None) -> DataFrame:
+    """SHAP values as (_rid, feature, phi), for rows numbered by a column ``_rid``.
+
+    ``weights`` are the trees' weights in the prediction; ``average`` divides by the number of
+    trees (a forest averages its trees). Each of ``tree_groups`` tasks explains all rows with
+    its share of the trees, which suits few rows; with one group the rows stay where they are
+    and every task explains its own, which suits many."""
     names = list(features)
     spark = rows.sparkSession
     # ship this module's functions with the task, so workers need no installed package
@@ -205,11 +211,22 @@ def mean_abs_shap(rows: DataFrame, nodes: DataFrame, weights, features,
                     "feature": np.tile(np.array(names), len(x)),
                     "phi": phi.ravel()})
 
-    numbered = rows.select(*names).withColumn("_rid", F.monotonically_increasing_id())
-    spread = (numbered.withColumn("_g", F.explode(F.array(*[F.lit(i) for i in range(groups)])))
-              .repartition(groups, "_g"))
+    spread = rows.select("_rid", *names).withColumn("_g", F.explode(F.array(*[F.lit(i) for i in range(groups)])))
+    if groups > 1:
+        spread = spread.repartition(groups, "_g")
     contributions = spread.mapInPandas(per_batch, "_rid long, feature string, phi double")
-    per_row = contributions.groupBy("_rid", "feature").agg(F.sum("phi").alias("phi"))
+    return contributions.groupBy("_rid", "feature").agg(F.sum("phi").alias("phi")) if groups > 1 else contributions
+
+
+def mean_abs_shap(rows: DataFrame, nodes: DataFrame, weights, features,
+                  average: bool = False, tree_groups: int | None = None) -> DataFrame:
+    """Mean absolute SHAP value per input over ``rows``, a bounded attribution sample.
+
+    The work is split by tree, since TreeSHAP's cost grows with the trees; see ``row_shap``."""
+    names = list(features)
+    spark = rows.sparkSession
+    numbered = rows.select(*names).withColumn("_rid", F.monotonically_increasing_id())
+    per_row = row_shap(numbered, nodes, weights, names, average, tree_groups)
     means = per_row.groupBy("feature").agg(F.avg(F.abs("phi")).alias("importance"))
     index = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "position int, feature string")
     return index.join(means, "feature", "left").select(

@@ -9,7 +9,7 @@ window has to sort a whole key group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharecast import MEASURES
@@ -19,6 +19,8 @@ from sharecast.operators.cleaning import KEY_TEXT, quarantine_reason
 DEDUPED_COLUMNS = ("shipment_id", "batch_id", "awb", "product", "origin_city", "destination_city",
                    "date", *MEASURES, "pieces", "loaded_at")
 
+RECORD_FIELDS = ("product", "origin_city", "destination_city", "date", *MEASURES)
+
 CORRECTED_FIELDS = {
     "product": "new_product",
     "benchmark_actual_weight": "new_actual_weight",
@@ -126,3 +128,37 @@ def apply_corrections(base: DataFrame, corrections: DataFrame,
     ids = base.select("shipment_id") if known_ids is None else known_ids
     orphans = corrections.join(ids, "shipment_id", "left_anti")
     return live, orphans
+
+
+def record_history(shipments: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every version of each record, with the span of time in which it was the current one.
+
+    At any time a record is its latest line so far with the latest replacement so far of each
+    field, whether that came before or after the line. A delete ends it for good. ``valid_to``
+    is null for what is still current. Lines and corrections that change no field add no
+    version. Events at one instant are combined before the shuffle, then sorted per record."""
+    rest = [c for c in DEDUPED_COLUMNS if c not in ("shipment_id", "batch_id", "loaded_at")]
+    lines = shipments.groupBy("shipment_id", F.col("loaded_at").alias("at")).agg(
+        F.max_by(F.struct(*RECORD_FIELDS), F.struct("batch_id", *rest)).alias("line"))
+    replaced = {f: F.max(F.when(F.col(new).isNotNull(), F.struct("correction_id", F.col(new).alias("v")))).getField("v")
+                for f, new in CORRECTED_FIELDS.items()}
+    changes = corrections.groupBy("shipment_id", F.col("corrected_at").alias("at")).agg(
+        F.max(F.col("action") == "delete").alias("deleted"), *[v.alias(f"new_{f}") for f, v in replaced.items()])
+    order = Window.partitionBy("shipment_id").orderBy("at")
+    # a line and a correction of the same instant are two events; both see all of that instant
+    so_far = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(name: str):
+        return F.last(name, ignorenulls=True).over(so_far)
+
+    fields = [F.coalesce(latest(f"new_{f}"), latest("line").getField(f)).alias(f) if f in CORRECTED_FIELDS
+              else latest("line").getField(f).alias(f) for f in RECORD_FIELDS]
+    states = lines.unionByName(changes, allowMissingColumns=True).select(
+        "shipment_id", "at", latest("line").isNotNull().alias("known"),
+        F.when(~F.coalesce(F.max("deleted").over(so_far), F.lit(False)), F.struct(*fields)).alias("now"))
+    first = F.row_number().over(order) == 1
+    changed = states.where("known").withColumn("new", first | ~F.col("now").eqNullSafe(F.lag("now").over(order)))
+    spans = changed.where("new").withColumns({"valid_to": F.lead("at").over(order),
+                                              "version": F.row_number().over(order)})
+    return spans.where("now is not null").select("shipment_id", "version", "now.*", F.col("at").alias("valid_from"),
+                                                 "valid_to")

@@ -14,6 +14,7 @@ Only statistics, model parameters and metric rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sharecast import GRAIN, ROUTE
+from sharecast import GRAIN, MEASURES, ROUTE
 from sharecast.operators import evaluation as ev
 from sharecast.operators import explain as ex
 from sharecast.operators import features as fo
 from sharecast.operators import forecast as fc
+from sharecast.operators import model_store
 from sharecast.operators import models as mo
 from sharecast.operators.panel import latest_period
 from sharecast.operators.quality import assert_unique
@@ -33,10 +35,11 @@ from sharecast.operators.scaling import DomainScaler, FittedScaler
 from sharecast.plans.feature_jobs import _FEATURE_CTES, checkpointed_panel, next_month_label_frame
 from sharecast.plans.panel_jobs import build_panel
 from sharecast.plans.report_jobs import top_product_per_route
-from sharecast.sources.tables import checkpoint, output_path, table_version, write_table
+from sharecast.sources.tables import checkpoint, output_path, read_shipments, table_version, write_table
 
 KEYS = list(GRAIN)
 PREDICTION_MONTH = dt.date(2025, 2, 1)
+PANEL_INPUTS = ("product", *ROUTE, "date", *MEASURES)  # the shipment columns that the share panel reads
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
 BASELINE_ORDER = ("lag1", "ma3", "peer")
@@ -375,7 +378,10 @@ def write_forecast_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
                     forest: dict | None = None):
-    """Fit (or reuse) the next-calendar-month models: scores, metrics, features, scaler, models."""
+    """The next-calendar-month models: scores, metrics, features, scaler, models and facts of the fit.
+
+    Models are saved with the shipment lines and settings they were fitted on. They are
+    fitted only if none are saved for the current ones, by this or an earlier process."""
     boosted = dict(boosted or {})
     forest = dict(forest or {})
     key = ("next_month", spark.sparkContext.applicationId, tables_dir,
@@ -387,8 +393,29 @@ def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None =
     # a route's age to date: its span over the whole panel would reveal later months
     first_month = F.min("date").over(Window.partitionBy(*ROUTE))
     feats = feats.withColumn("route_maturity", F.datediff("date", first_month) / F.lit(30.0))
+    lines, input_lines = model_store.content_version(read_shipments(spark, tables_dir), PANEL_INPUTS)
+    settings = json.dumps([mo.BOOSTED_PARAMS | boosted, mo.FOREST_PARAMS | forest, fo.MODEL_FEATURES])
+    version, store = f"{lines} {settings}", output_path(spark, tables_dir, "share_models")
+    saved = model_store.load_models(spark, store, version)
+    if saved is None:
+        fitted = _fit_next_month(feats, boosted, forest)
+        model_store.save_models(spark, store, version, *fitted, {"input_lines": input_lines})
+        saved = model_store.load_models(spark, store, version)
+    models, scaler, scores, facts = saved
+    metrics = _collected_metrics(spark, scores.where(F.col("model") != "naive").drop("label_month"))
+    _RUNS[key] = (scores, metrics, feats, scaler, models, facts)
+    return _RUNS[key]
+
+
+def _next_month_labels(feats: DataFrame) -> DataFrame:
+    """Feature rows with their share in the next month, split by that month."""
     labelled = next_month_label_frame(feats).where(F.col("next_share").isNotNull())
-    labelled = ev.temporal_split(labelled, date_col="label_month")
+    return ev.temporal_split(labelled, date_col="label_month")
+
+
+def _fit_next_month(feats: DataFrame, boosted: dict, forest: dict) -> tuple[dict, FittedScaler, DataFrame]:
+    """Fit all candidates on next month's shares; returns them with their scaler and scores."""
+    labelled = _next_month_labels(feats)
     scaler = DomainScaler().fit(labelled.where(F.col("split") == "train"))
     scaled = scaler.transform(labelled).withColumn("label", F.col("next_share") * F.lit(100.0))
     scaled = checkpoint(mo.assemble(scaled, fo.MODEL_FEATURES))
@@ -406,10 +433,7 @@ def _next_month_run(spark: SparkSession, tables_dir: str, boosted: dict | None =
     scores = parts[0]
     for p in parts[1:]:
         scores = scores.unionByName(p)
-    scores = checkpoint(scores)
-    metrics = _collected_metrics(spark, scores.where(F.col("model") != "naive").drop("label_month"))
-    _RUNS[key] = (scores, metrics, feats, scaler, models)
-    return _RUNS[key]
+    return models, scaler, scores
 
 
 def _prediction_frame_for(model, frame: DataFrame) -> DataFrame:
@@ -441,7 +465,7 @@ def next_month_forecast(spark: SparkSession, tables_dir: str, boosted: dict | No
     each route (the first product code among equals), ``model`` and ``rmse`` name the winner
     and its error on the deciding split. The rows are also written as headed
     comma-separated text."""
-    _, metrics, feats, scaler, models = _next_month_run(spark, tables_dir, boosted, forest)
+    _, metrics, feats, scaler, models, _ = _next_month_run(spark, tables_dir, boosted, forest)
     best = ev.select_best(metrics, mo.MODEL_ORDER).first()
     latest = latest_period(feats)
     inputs = mo.assemble(scaler.transform(latest), fo.MODEL_FEATURES)
@@ -458,6 +482,55 @@ def next_month_forecast(spark: SparkSession, tables_dir: str, boosted: dict | No
     return forecast
 
 
+def explain_forecast(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                     forest: dict | None = None) -> DataFrame:
+    """What each model input adds to every forecast of ``next_month_forecast``, as a share fraction.
+
+    A row's contributions and ``base_value`` add up to its ``pred_share``. For least squares the
+    base is the mean forecast of the deciding split and an input adds its coefficient times its
+    distance from the mean there. For trees the base is the forecast with no input known, and
+    inputs add their Shapley values. ``value`` is the input in the forecast row. The models see
+    month, quarter and time index of the month before, as in training."""
+    _, metrics, feats, scaler, models, _ = _next_month_run(spark, tables_dir, boosted, forest)
+    best = ev.select_best(metrics, mo.MODEL_ORDER).first()
+    model, names = models[best["model"]], fo.MODEL_FEATURES
+    rows = checkpoint(scaler.transform(latest_period(feats)).withColumn("_rid", F.monotonically_increasing_id()))
+    if isinstance(model, mo.LinearFit):
+        deciding = scaler.transform(_next_month_labels(feats).where(F.col("split") == best["split_used"]))
+        means = deciding.agg(*[F.avg(f).alias(f) for f in names]).first()
+        base = model.intercept + sum(b * means[f] for f, b in zip(names, model.coefficients))
+        added = rows.select("_rid", F.inline(F.array(*[
+            F.struct(F.lit(f).alias("feature"), (F.lit(b) * (F.col(f) - F.lit(means[f]))).alias("phi"))
+            for f, b in zip(names, model.coefficients)])))
+    else:
+        nodes, weights = ex.node_table(spark, model)
+        average = best["model"] == "random_forest"
+        base = ex.ensemble_base(nodes, weights, average)
+        added = ex.row_shap(rows, nodes, weights, names, average, tree_groups=1)
+    keyed = rows.select("_rid", "product", *ROUTE, F.add_months("date", 1).alias("date")).join(added, "_rid").select(
+        *KEYS, F.col("feature").alias("input"), (F.col("phi") / 100.0).alias("contribution"))
+    inputs = next_month_forecast(spark, tables_dir, boosted, forest).select(*KEYS, "pred_share", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("input"), F.col(f).cast("double").alias("value")) for f in names])))
+    return inputs.join(keyed, [*KEYS, "input"]).select(
+        *KEYS, "input", "value", "contribution", F.lit(base / 100.0).alias("base_value"), "pred_share")
+
+
+def saved_share_models(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
+                       forest: dict | None = None) -> DataFrame:
+    """The saved next-month models for the current shipment lines, fitted first if there are none.
+
+    Per candidate: the input's lines, its training rows and their latest label month, its error
+    in share units on the deciding split, and whether it wins. Models of earlier inputs are kept
+    and serve again if that input returns."""
+    scores, metrics, *_, facts = _next_month_run(spark, tables_dir, boosted, forest)
+    best = ev.select_best(metrics, mo.MODEL_ORDER).first()
+    fitted_on = scores.where("split = 'train' and model != 'naive'").groupBy("model").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.max("label_month").alias("last_label_month"))
+    return metrics.where(F.col("split") == best["split_used"]).join(fitted_on, "model", "left").select(
+        "model", F.lit(facts["input_lines"]).cast("long").alias("input_lines"), "train_rows", "last_label_month",
+        "rmse", (F.col("model") == best["model"]).alias("is_best"))
+
+
 def forecast_backtest_by_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
                                forest: dict | None = None) -> DataFrame:
     """Next-month error per label month for each regressor of the next-month model

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharecast import GRAIN
 from sharecast.operators import cleaning, quality
+from sharecast.operators.panel import share_panel
+from sharecast.plans.panel_jobs import MARKET_SIZE, SHARE_PANEL_CTES, TREND_THRESHOLD, build_panel
 from sharecast.plans.panel_jobs import MISSING_TOKENS_SQL as _TOKENS
 from sharecast.sources.tables import output_path, read_shipments, read_shipments_text, read_table, require_rows, write_table
 
@@ -57,6 +60,32 @@ def apply_shipment_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return write_table(live, output_path(spark, tables_dir, "shipments_live"))
 
 
+def shipment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each shipment record with its period of validity, written as a table.
+
+    Any past report can be rebuilt from the versions that were valid at its time."""
+    history = quality.record_history(read_shipments(spark, tables_dir),
+                                     read_table(spark, tables_dir, "shipment_corrections"))
+    return write_table(history, output_path(spark, tables_dir, "shipment_history"))
+
+
+def restate_market_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares from the current, corrected records beside those first reported from raw lines.
+
+    Raw lines count records that were sent again twice. A side is null where its panel has no
+    such row. The restated panel is written as the ``restated_share_panel`` table."""
+    current = cleaning.clean_lines(apply_shipment_corrections(spark, tables_dir))
+    restated = write_table(share_panel(current, MARKET_SIZE, TREND_THRESHOLD),
+                           output_path(spark, tables_dir, "restated_share_panel"))
+
+    def side(panel: DataFrame, name: str) -> DataFrame:
+        return panel.select(*GRAIN, F.col("weight_share").alias(f"{name}_share"),
+                            F.col("product_trend").alias(f"{name}_trend"))
+
+    both = side(build_panel(spark, tables_dir), "reported").join(side(restated, "restated"), list(GRAIN), "full")
+    return both.select(*GRAIN, "reported_share", "restated_share", "reported_trend", "restated_trend")
+
+
 def late_line_summary(spark: SparkSession, tables_dir: str, late_days: int = 31) -> DataFrame:
     """Per load, the clean lines that arrived more than ``late_days`` days after
     their shipment day: how many, their flown weight and the months they reopen.
@@ -171,6 +200,15 @@ LEFT JOIN last_r lr USING (shipment_id)
 WHERE coalesce(s.deleted, 0) = 0
 """
 
+RESTATE_MARKET_SHARES_SQL = f"""
+SELECT product, origin_city, destination_city, date, a.weight_share AS reported_share,
+       b.weight_share AS restated_share, a.product_trend AS reported_trend, b.product_trend AS restated_trend
+FROM ({SHARE_PANEL_CTES} SELECT * FROM panel) a
+FULL JOIN ({SHARE_PANEL_CTES.replace("FROM shipments", f"FROM ({APPLY_SHIPMENT_CORRECTIONS_SQL})")}
+           SELECT * FROM panel) b
+USING (product, origin_city, destination_city, date)
+"""
+
 LATE_LINE_SUMMARY_SQL = f"""
 WITH keyed AS (
   SELECT batch_id, loaded_at, benchmark_actual_weight,

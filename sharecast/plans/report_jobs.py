@@ -211,6 +211,41 @@ def route_entry_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where((F.col("entries") > 0) | (F.col("exits") > 0)))
 
 
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route's monthly revenue change, split into volume, price and product mix.
+
+    ``volume_effect`` is the billed weight gained or lost at the route's old average rate,
+    ``rate_effect`` what products carried in both months earn beyond their own old rates, and
+    ``mix_effect`` the rest: shifts between products, new and lost ones included. A route
+    without weight the month before has volume only. Months without lines count as zero."""
+    totals = panel_ops.monthly_totals(clean_shipment_lines(spark, tables_dir)).select(
+        *SERIES, "date", F.round("benchmark_chargeable_weight", 3).alias("w"), F.col("benchmark_revenue").alias("r"))
+    span = totals.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    none = F.lit(0.0)
+    months = ("w1", "w0", "r1", "r0")
+
+    def month(date, *values):
+        named = [(F.col(v) if isinstance(v, str) else v).alias(name) for name, v in zip(months, values)]
+        return F.struct(date.alias("date"), *named)
+
+    # each total counts in its own month and as the month before of the next one
+    both = totals.select(*SERIES, F.inline(F.array(
+        month(F.col("date"), "w", none, "r", none), month(F.add_months("date", 1), none, "w", none, "r"))))
+    products = both.groupBy(*SERIES, "date").agg(*[F.sum(c).alias(c) for c in months])
+    rate = F.when((F.col("w0") > 0) & (F.col("w1") > 0), F.col("r1") - F.col("w1") * F.try_divide("r0", "w0"))
+    routes = products.groupBy(*MARKET).agg(
+        F.coalesce(F.sum(rate), none).alias("rate"),
+        *[(F.round(F.sum(c), 3) if c in ("w0", "w1") else F.sum(c)).alias(c) for c in months])
+    known = F.col("w0") > 0
+    change = F.col("r1") - F.col("r0")
+    volume = F.when(known, (F.col("w1") - F.col("w0")) * F.try_divide("r0", "w0")).otherwise(change)
+    rate = F.when(known, F.col("rate")).otherwise(none)
+    return routes.join(F.broadcast(span), (F.col("date") > F.col("first")) & (F.col("date") <= F.col("last"))).select(
+        *MARKET, *[F.round(F.round(effect, 6), 2).alias(name) for name, effect in (  # half cents despite rounding noise
+            ("revenue_change", change), ("volume_effect", volume), ("rate_effect", rate),
+            ("mix_effect", change - volume - rate))])
+
+
 def revenue_yield_trend(spark: SparkSession, tables_dir: str,
                         erosion: float = 0.1) -> DataFrame:
     """Revenue per billed kilogram of each series against its previous panel row.
@@ -230,6 +265,38 @@ def revenue_yield_trend(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 
+REVENUE_CHANGE_DRIVERS_SQL = SHARE_PANEL_CTES + """,
+t AS (SELECT product, origin_city, destination_city, date, round(benchmark_chargeable_weight, 3) AS w,
+             benchmark_revenue AS r FROM monthly),
+pairs AS (
+  SELECT k.product, k.origin_city, k.destination_city, k.date,
+         coalesce(b.w, 0) AS w0, coalesce(a.w, 0) AS w1, coalesce(b.r, 0) AS r0, coalesce(a.r, 0) AS r1
+  FROM (SELECT product, origin_city, destination_city, date FROM t
+        UNION SELECT product, origin_city, destination_city, CAST(date + INTERVAL 1 MONTH AS DATE) FROM t) k
+  LEFT JOIN t a USING (product, origin_city, destination_city, date)
+  LEFT JOIN t b ON b.product = k.product AND b.origin_city = k.origin_city
+    AND b.destination_city = k.destination_city AND b.date = k.date - INTERVAL 1 MONTH
+),
+routes AS (
+  SELECT origin_city, destination_city, date, round(sum(w0), 3) AS w0, round(sum(w1), 3) AS w1,
+         sum(r0) AS r0, sum(r1) AS r1,
+         coalesce(sum(r1 - w1 * r0 / w0) FILTER (WHERE w0 > 0 AND w1 > 0), 0) AS rate
+  FROM pairs GROUP BY ALL
+),
+effects AS (
+  SELECT origin_city, destination_city, date, r1 - r0 AS change,
+         CASE WHEN w0 > 0 THEN (w1 - w0) * r0 / w0 ELSE r1 - r0 END AS volume,
+         CASE WHEN w0 > 0 THEN rate ELSE 0 END AS rate
+  FROM routes WHERE date > (SELECT min(date) FROM t) AND date <= (SELECT max(date) FROM t)
+)
+SELECT origin_city, destination_city, date,
+       CAST(round(CAST(change AS DECIMAL(38, 6)), 2) AS DOUBLE) AS revenue_change,
+       CAST(round(CAST(volume AS DECIMAL(38, 6)), 2) AS DOUBLE) AS volume_effect,
+       CAST(round(CAST(rate AS DECIMAL(38, 6)), 2) AS DOUBLE) AS rate_effect,
+       CAST(round(CAST(change - volume - rate AS DECIMAL(38, 6)), 2) AS DOUBLE) AS mix_effect
+FROM effects
+"""
+
 ROUTE_LEADERS_LATEST_SQL = SHARE_PANEL_CTES + """
 SELECT origin_city, destination_city, product, date, weight_share, product_trend
 FROM (SELECT *, max(weight_share) OVER (PARTITION BY origin_city, destination_city) AS top FROM latest)

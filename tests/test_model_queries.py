@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharecast.operators import features as fo
+from sharecast.operators import model_store
 from sharecast.operators import models as mo
 from sharecast.plans import model_jobs as jobs
 
@@ -64,3 +65,51 @@ def test_rounds_are_listed_up_to_the_stop(spark, tables_small):
     best, = [r for r in rows if r["best_round"]]
     assert best["validation_rmse"] == min(r["validation_rmse"] for r in rows)
     assert [r["kept"] for r in rows] == [r["round"] <= best["round"] for r in rows]
+
+
+def test_saved_models_serve_until_shipment_lines_change(spark, tables_small, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{tables_small}/shipments.parquet")
+    tables = str(tmp_path)
+    lines.write.parquet(f"{tables}/shipments.parquet")
+    saved = sorted(jobs.saved_share_models(spark, tables).collect())
+    assert [r["model"] for r in saved] == sorted(mo.MODEL_ORDER) and {r["input_lines"] for r in saved} == {lines.count()}
+    winner, = [r for r in saved if r["is_best"]]
+    assert winner["rmse"] == min(r["rmse"] for r in saved)
+    forecast = sorted(jobs.next_month_forecast(spark, tables).select(*jobs.KEYS, "pred_share").collect())
+
+    def refused(*args):
+        raise InterruptedError("models are fitted")
+
+    # as in a new process: nothing is remembered, and the same lines lie in other files
+    monkeypatch.setattr(jobs, "_RUNS", {})
+    monkeypatch.setattr(jobs, "fit_models", refused)
+    lines.repartition(3).withColumn("remarks", F.lit("x")).write.mode("overwrite").parquet(f"{tables}/shipments.parquet")
+    assert sorted(jobs.saved_share_models(spark, tables).collect()) == saved
+    again = sorted(jobs.next_month_forecast(spark, tables).select(*jobs.KEYS, "pred_share").collect())
+    assert [r[:4] for r in again] == [r[:4] for r in forecast]
+    assert [r["pred_share"] for r in again] == pytest.approx([r["pred_share"] for r in forecast], rel=1e-9)
+    lines.unionByName(lines.limit(1)).write.mode("overwrite").parquet(f"{tables}/shipments.parquet")
+    with pytest.raises(InterruptedError):
+        jobs.saved_share_models(spark, tables)
+
+
+def test_content_version_tells_rows_apart_but_not_their_order(spark):
+    def version(*rows):
+        return model_store.content_version(spark.createDataFrame(rows, "a string, b string, other int"), ["a", "b"])
+
+    base = version(("x", None, 1), ("y", "z", 2))
+    assert base == version(("y", "z", 3), ("x", None, 4)) and base[1] == 2
+    others = [version((None, "x", 1), ("y", "z", 2)), version(("x", None, 1)),
+              version(("x", None, 1), ("y", "z", 2), ("y", "z", 2)), version(("x", "", 1), ("y", "z", 2))]
+    assert len({base, *others}) == 5
+
+
+@pytest.mark.parametrize("winner", mo.MODEL_ORDER)
+def test_contributions_add_up_to_each_forecast(spark, tables_small, monkeypatch, winner):
+    best = spark.createDataFrame([(winner, "validation", 0.1)], "model string, split_used string, rmse double")
+    monkeypatch.setattr(jobs.ev, "select_best", lambda *args: best)
+    rows = jobs.explain_forecast(spark, tables_small).groupBy(*jobs.KEYS, "pred_share").agg(
+        F.count_distinct("input").alias("inputs"), (F.sum("contribution") + F.first("base_value")).alias("total")).collect()
+    assert len(rows) == jobs.next_month_forecast(spark, tables_small).count() > 0
+    assert {r["inputs"] for r in rows} == {len(fo.MODEL_FEATURES)}
+    assert [r["total"] for r in rows] == pytest.approx([r["pred_share"] for r in rows], abs=1e-6)
