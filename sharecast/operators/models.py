@@ -32,6 +32,7 @@ MODEL_ORDER = ("boosted_trees", "random_forest", "linear")
 # rows per leaf.
 BOOSTED_PARAMS = dict(maxIter=200, stepSize=0.1, maxDepth=6, seed=42, minInstancesPerNode=20,
                       maxBins=255)
+LEAST_SQUARES_RCOND = 1e-10  # singular values below this part of the largest count as 0
 MIN_SPLIT_ROWS = 5  # a forest node with fewer rows is not split
 FOREST_PARAMS = dict(numTrees=100, maxDepth=8, minInstancesPerNode=2, seed=42,
                      featureSubsetStrategy="all")
@@ -56,7 +57,7 @@ class LinearFit:
         return df.withColumn(out, self.prediction())
 
 
-def fit_least_squares(df: DataFrame, features, label: str, rcond: float = 1e-10) -> LinearFit:
+def fit_least_squares(df: DataFrame, features, label: str, rcond: float = LEAST_SQUARES_RCOND) -> LinearFit:
     """Ordinary least squares with an intercept; see the module notes.
 
     MLlib's summarizer gives counts, means and variances and its correlation

@@ -23,12 +23,12 @@ PANEL_COLUMNS = (
 )
 
 
-def market_window() -> Window:
-    return Window.partitionBy(*MARKET)
+def market_window(within=()) -> Window:
+    return Window.partitionBy(*within, *MARKET)
 
 
-def series_window() -> Window:
-    return Window.partitionBy(*SERIES).orderBy("date")
+def series_window(within=()) -> Window:
+    return Window.partitionBy(*within, *SERIES).orderBy("date")
 
 
 def route_window() -> Window:
@@ -43,30 +43,32 @@ def monthly_totals(clean: DataFrame, line_count: bool = False) -> DataFrame:
     return clean.groupBy(*GRAIN).agg(*aggs)
 
 
-def by_route(df: DataFrame) -> DataFrame:
+def by_route(df: DataFrame, within=()) -> DataFrame:
     """Hash-partition by route. No partition count is given, so AQE can coalesce
     small partitions at low volume and keep the configured width at high volume."""
-    return df.repartition(*ROUTE)
+    return df.repartition(*within, *ROUTE)
 
 
-def market_shares(totals: DataFrame, market_size: float) -> DataFrame:
+def market_shares(totals: DataFrame, market_size: float, within=()) -> DataFrame:
     """Add the route-month total weight, keep route-months strictly above
-    ``market_size`` and add each product's weight share."""
-    return (by_route(totals)
-            .withColumn("total_weight", F.sum("benchmark_actual_weight").over(market_window()))
+    ``market_size`` and add each product's weight share.
+
+    ``within`` names columns that tell several panels in one table apart."""
+    return (by_route(totals, within)
+            .withColumn("total_weight", F.sum("benchmark_actual_weight").over(market_window(within)))
             .where(F.col("total_weight") > F.lit(market_size))
             .withColumn("weight_share", F.coalesce(
                 F.try_divide(F.col("benchmark_actual_weight"), F.col("total_weight")),
                 F.lit(0.0))))
 
 
-def trend_history(panel: DataFrame, threshold: float) -> DataFrame:
+def trend_history(panel: DataFrame, threshold: float, within=()) -> DataFrame:
     """Trailing history per series, counting panel rows rather than calendar months.
 
     weight_share_ma3: mean of the positive shares among the up to 3 previous rows
     (null if none); active_count_ma3: how many of them are positive, null on a
     series' first two rows; product_trend: the label of share vs that mean."""
-    ws = series_window()
+    ws = series_window(within)
     prev3 = ws.rowsBetween(-3, -1)
     share = F.col("weight_share")
     return (panel.withColumns({

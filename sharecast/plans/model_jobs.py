@@ -43,6 +43,9 @@ PANEL_INPUTS = ("product", *ROUTE, "date", *MEASURES)  # the shipment columns th
 SAMPLE_SIZE = 2000
 SAMPLE_SEED = 42
 BASELINE_ORDER = ("lag1", "ma3", "peer")
+# Settings that tuning tries beside the default ones, as changes to them.
+BOOSTED_GRID = ({"maxIter": 100, "maxDepth": 4}, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.2})
+FOREST_GRID = ({"maxDepth": 4}, {"maxDepth": 6}, {"numTrees": 50}, {"numTrees": 50, "maxDepth": 10})
 
 METRIC_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()), T.StructField("split", T.StringType()),
@@ -413,12 +416,17 @@ def _next_month_labels(feats: DataFrame) -> DataFrame:
     return ev.temporal_split(labelled, date_col="label_month")
 
 
+def _next_month_inputs(labelled: DataFrame, scaler: FittedScaler) -> DataFrame:
+    """Scaled rows with assembled inputs and next month's share, as a percentage, for label."""
+    scaled = scaler.transform(labelled).withColumn("label", F.col("next_share") * F.lit(100.0))
+    return checkpoint(mo.assemble(scaled, fo.MODEL_FEATURES))
+
+
 def _fit_next_month(feats: DataFrame, boosted: dict, forest: dict) -> tuple[dict, FittedScaler, DataFrame]:
     """Fit all candidates on next month's shares; returns them with their scaler and scores."""
     labelled = _next_month_labels(feats)
     scaler = DomainScaler().fit(labelled.where(F.col("split") == "train"))
-    scaled = scaler.transform(labelled).withColumn("label", F.col("next_share") * F.lit(100.0))
-    scaled = checkpoint(mo.assemble(scaled, fo.MODEL_FEATURES))
+    scaled = _next_month_inputs(labelled, scaler)
     models = fit_models(scaled.where(F.col("split") == "train"), "label", boosted, forest)
     parts = []
     for name, model in models.items():
@@ -531,6 +539,53 @@ def saved_share_models(spark: SparkSession, tables_dir: str, boosted: dict | Non
         "rmse", (F.col("model") == best["model"]).alias("is_best"))
 
 
+def tune_share_models(spark: SparkSession, tables_dir: str, boosted_grid=BOOSTED_GRID,
+                      forest_grid=FOREST_GRID) -> DataFrame:
+    """Errors of the next-month share models under other settings, with the best one marked.
+
+    All settings are fitted on the training rows. The lowest error on the validation month
+    wins; without such rows the test month decides, else the training months. ``setting``
+    lists all parameters as JSON, ``shipped`` marks those that the other jobs use."""
+    _, _, feats, scaler, shipped, _ = _next_month_run(spark, tables_dir)
+    rows = _next_month_inputs(_next_month_labels(feats), scaler)
+    splits = [r["split"] for r in rows.select("split").distinct().collect()]
+    train = rows.where(F.col("split") == "train").persist()
+
+    def errors(model) -> dict:
+        miss = F.col("label") - F.col("prediction")
+        found = _prediction_frame_for(model, rows).groupBy("split").agg(F.sqrt(F.avg(miss * miss)) / 100.0)
+        return dict(map(tuple, found.collect()))
+
+    def boosted(changes: dict) -> list[tuple]:
+        """A fit's first rounds are those of a shorter fit, so half of them are a setting too."""
+        params = mo.BOOSTED_PARAMS | changes
+        model = mo.boosted_trees(**params).fit(train) if changes else shipped["boosted_trees"]
+        losses = {s: model.evaluateEachIteration(rows.where(F.col("split") == s), "squared") for s in splits}
+        return [("boosted_trees", params | {"maxIter": n}, not changes and n == params["maxIter"],
+                 {s: float(losses[s][n - 1]) ** 0.5 / 100.0 for s in splits})
+                for n in (params["maxIter"] // 2, params["maxIter"])]
+
+    def forest(changes: dict) -> list[tuple]:
+        params = mo.FOREST_PARAMS | changes
+        model = mo.fit_forest(train, **params) if changes else shipped["random_forest"]
+        return [("random_forest", params | {"minSplitRows": mo.MIN_SPLIT_ROWS}, not changes, errors(model))]
+
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fits = [pool.submit(boosted, c) for c in ({}, *boosted_grid)] + [pool.submit(forest, c) for c in ({}, *forest_grid)]
+            tried = [row for fit in fits for row in fit.result()]
+    finally:
+        train.unpersist()
+    tried.append(("linear", {"intercept": True, "rcond": mo.LEAST_SQUARES_RCOND}, True, errors(shipped["linear"])))
+    deciding = next(s for s in ("validation", "test", "train") if s in splits)
+    best = min(range(len(tried)), key=lambda i: tried[i][3][deciding])
+    return spark.createDataFrame(
+        [(name, json.dumps(params, sort_keys=True), used, *[found.get(s) for s in ("train", "validation", "test")], i == best)
+         for i, (name, params, used, found) in enumerate(tried)],
+        "model string, setting string, shipped boolean, train_rmse double, validation_rmse double, test_rmse double, "
+        "is_best boolean")
+
+
 def forecast_backtest_by_model(spark: SparkSession, tables_dir: str, boosted: dict | None = None,
                                forest: dict | None = None) -> DataFrame:
     """Next-month error per label month for each regressor of the next-month model

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharecast import GRAIN
-from sharecast.operators import cleaning, quality
+from sharecast.operators import cleaning, late_lines, quality
 from sharecast.operators.panel import share_panel
 from sharecast.plans.panel_jobs import MARKET_SIZE, SHARE_PANEL_CTES, TREND_THRESHOLD, build_panel
 from sharecast.plans.panel_jobs import MISSING_TOKENS_SQL as _TOKENS
 from sharecast.sources.tables import output_path, read_shipments, read_shipments_text, read_table, require_rows, write_table
+from sharecast.streaming.refresh import ordered_loads
 
 
 def ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +110,17 @@ def late_line_summary(spark: SparkSession, tables_dir: str, late_days: int = 31)
         F.count(F.when(F.col("late_n") > 0, F.lit(1))).alias("months_reopened"))
 
 
+def late_line_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the panel rows and trend labels that its late lines add, remove or change.
+
+    It compares the share panel as of the load with the same panel without the load's late
+    lines. Loads without late lines have zeros."""
+    shipments = read_shipments(spark, tables_dir)
+    lines = cleaning.clean_lines(shipments, carry=("batch_id", "loaded_at"), keep_day=True)
+    loads = ordered_loads(shipments, read_table(spark, tables_dir, "shipment_batches"))
+    return late_lines.late_line_impact(lines, loads, MARKET_SIZE, TREND_THRESHOLD)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 

@@ -1,6 +1,7 @@
 """The queries that read the fitted comparison, run with few rounds and trees."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -113,3 +114,22 @@ def test_contributions_add_up_to_each_forecast(spark, tables_small, monkeypatch,
     assert len(rows) == jobs.next_month_forecast(spark, tables_small).count() > 0
     assert {r["inputs"] for r in rows} == {len(fo.MODEL_FEATURES)}
     assert [r["total"] for r in rows] == pytest.approx([r["pred_share"] for r in rows], abs=1e-6)
+
+
+def test_tuning_marks_the_setting_with_the_lowest_validation_error(spark, tables_small):
+    rows = jobs.tune_share_models(spark, tables_small, boosted_grid=({"maxIter": 2, "maxDepth": 2},),
+                                  forest_grid=({"maxDepth": 3},)).collect()
+    assert len({(r["model"], r["setting"]) for r in rows}) == len(rows) == 7
+    best, = [r for r in rows if r["is_best"]]
+    assert best["validation_rmse"] == min(r["validation_rmse"] for r in rows)
+    used = {r["model"]: r for r in rows if r["shipped"]}
+    known = {(r["model"], r["split"]): r["rmse"] for r in jobs.next_month_share_model(spark, tables_small).collect()}
+    assert set(used) == set(mo.MODEL_ORDER)
+    for (model, split), rmse in known.items():
+        assert used[model][f"{split}_rmse"] == pytest.approx(rmse, rel=1e-6)
+    short, = [r for r in rows if r["model"] == "boosted_trees" and json.loads(r["setting"])["maxIter"] == 1]
+    run = jobs._next_month_run(spark, tables_small)
+    inputs = jobs._next_month_inputs(jobs._next_month_labels(run[2]), run[3])
+    model = mo.boosted_trees(**json.loads(short["setting"])).fit(inputs.where("split = 'train'"))
+    refit = model.transform(inputs).where("split = 'validation'").agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)))
+    assert refit.first()[0] / 100 == pytest.approx(short["validation_rmse"], rel=1e-6)
