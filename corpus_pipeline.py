@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that its predecessor kept, is written as Parquet and read
-again, so a lost executor or a restart never repeats the stages before it.
+again, so a lost executor or a restart never repeats the stages before it. Stages that filter
+carry each document whole in one column, so no column of theirs clashes with its names.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from sharecast.sources.tables import read_table, scratch_path
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
-    return with_verdict(docs, "v1").where("_kept").select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))
+    return with_verdict(whole, "v1").where("_kept").select("document.*")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the model, trained on the labelled ones among them, finds poor."""
     model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model, name="_score").where("_score >= 0.5").select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))
+    return score_quality(whole, model).where("score >= 0.5").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,11 +36,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     Different texts that share an id or have none are documents of their own. One without an
     id is kept only where no other of its class has one."""
-    keyed = docs.withColumn("_key", F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")))
-    classes = near_duplicate_classes(keyed, id_col="_key").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
-    heads = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(first).select("first._key")
-    return keyed.join(heads, "_key", "semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")).alias("key")
+    keyed = docs.select(key, "doc_id", "text")
+    classes = near_duplicate_classes(keyed, id_col="key").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    heads = keyed.select("key", "doc_id").join(classes, "key").groupBy("class_id").agg(first).select("first.key")
+    whole = docs.select(key, F.struct("*").alias("document"))
+    return whole.join(heads, "key", "semi").dropDuplicates(["key"]).select("document.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
