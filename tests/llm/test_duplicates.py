@@ -153,3 +153,14 @@ def test_pipeline_keeps_one_of_each_group(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs_out = stage(spark, docs, folder)
         assert docs_out.isEmpty()
+
+
+def test_filtering_stages_keep_columns_that_share_names_with_helpers(spark):
+    """Made-up documents whose extra columns are named like columns that the stages add."""
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, 1, 2, 3, 4), (2, text, 5, 6, 7, 8)],
+                                 "doc_id long, text string, _m int, _kept int, key int, document int")
+    kept = corpus_pipeline.quality_rules(spark, docs, "")
+    assert kept.columns == docs.columns and set(kept.collect()) <= set(docs.collect())
+    first, = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    assert tuple(first) == (1, text, 1, 2, 3, 4)
