@@ -242,3 +242,11 @@ def test_forest_splits_no_node_of_fewer_rows_than_wanted(spark):
     a, b = ([r[0] for r in m.transform(data).orderBy("a").select("prediction").collect()] for m in (plain, folded))
     assert 0 < np.mean(np.abs(np.subtract(a, b)) > 1e-12) < 0.7
     assert np.allclose(mo.fit_forest(data, numTrees=5, maxBins=300, min_split=4).transform(data).agg(F.sum("prediction")).first()[0], sum(a))
+
+
+def test_training_rows_are_packed_into_few_partitions(spark):
+    scattered = spark.range(25_000).selectExpr("cast(id as double) a", "cast(id % 7 as double) label").repartition(64)
+    packed = mo.training_rows(mo.assemble(scattered, ["a"]), "label", ["a"])
+    assert packed.rdd.getNumPartitions() <= 3
+    assert packed.agg(F.count("features"), F.sum("a"), F.sum("label")).first() == scattered.agg(
+        F.count("a"), F.sum("a"), F.sum("label")).first()
