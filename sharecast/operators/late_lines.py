@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharecast import GRAIN, MEASURES, ROUTE
-from sharecast.operators.panel import market_shares, trend_history
+from sharecast.operators.panel import by_route, shares_in_place, trend_history
 from sharecast.sources.tables import checkpoint
 
 LATE_DAYS = 31
@@ -35,7 +35,7 @@ def late_line_impact(lines: DataFrame, loads: DataFrame, market_size: float, tre
         *[F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in MEASURES],
         *[F.coalesce(F.sum(F.when(~late, F.col(m))), F.lit(0.0)).alias(f"timely_{m}") for m in MEASURES]
     ).join(loads, "batch_id"))
-    panels = trend_history(market_shares(_totals_at_late_loads(own), market_size, ("batch_id", "with_late")),
+    panels = trend_history(shares_in_place(_totals_at_late_loads(own), market_size, ("batch_id", "with_late")),
                            trend_threshold, ("batch_id", "with_late"))
     row = F.struct(*TOLERANCE, *EXACT)
     pairs = panels.groupBy("batch_id", *GRAIN).agg(F.max(F.when(F.col("with_late"), row)).alias("after"),
@@ -58,11 +58,13 @@ def _totals_at_late_loads(own: DataFrame) -> DataFrame:
     """Monthly totals as of each load with late lines, for the routes of these lines.
 
     Every total comes with the load's late lines (``with_late``) and without them. Sums are
-    rounded, so that lines which cancel out leave exactly 0 on both sides."""
+    rounded, so that lines which cancel out leave exactly 0 on both sides. Rows are shuffled by
+    series and month for the sums, and once more by load and route before they double; both
+    panels and their comparison then stay in place."""
     hits = own.where("late_lines > 0").select(*LOAD_ORDER, *ROUTE).distinct().withColumn("hit", F.lit(True))
     asked = hits.join(own.select(*GRAIN).distinct(), list(ROUTE))
     sums = ["lines", "late_lines", *MEASURES, *[f"timely_{m}" for m in MEASURES]]
-    steps = own.unionByName(asked, allowMissingColumns=True).groupBy(*LOAD_ORDER, *GRAIN).agg(
+    steps = own.unionByName(asked, allowMissingColumns=True).repartition(*GRAIN).groupBy(*LOAD_ORDER, *GRAIN).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], F.max("hit").alias("hit"))
     earlier = Window.partitionBy(*GRAIN).orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     known = steps.withColumns({f"earlier_{c}": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("lines", *MEASURES)})
@@ -72,7 +74,9 @@ def _totals_at_late_loads(own: DataFrame) -> DataFrame:
         return F.struct(F.lit(with_late).alias("with_late"), (F.col("earlier_lines") + lines).alias("lines"), *[
             F.round(F.col(f"earlier_{m}") + F.col(m if with_late else f"timely_{m}"), 6).alias(m) for m in MEASURES])
 
-    return known.where("hit").select("batch_id", *GRAIN, F.inline(F.array(side(True), side(False)))).where("lines > 0")
+    asked_for = known.where("hit").select("batch_id", *GRAIN, side(True).alias("with"), side(False).alias("without"))
+    return by_route(asked_for, ("batch_id",)).select(
+        "batch_id", *GRAIN, F.inline(F.array("with", "without"))).where("lines > 0")
 
 
 def _differs(name: str) -> Column:

@@ -1,6 +1,7 @@
 """The impact of late lines equals a comparison of two whole panels for each load."""
 
 import os
+import re
 
 import duckdb
 import pytest
@@ -65,3 +66,16 @@ def test_credit_lines_remove_rows_and_loads_without_lines_have_zeros(spark):
     loads = spark.sql("SELECT id batch_id, 1 unlisted, CAST(null AS timestamp_ntz) received_at FROM range(1, 5)")
     got = late_lines.late_line_impact(clean, loads, 25000.0, 0.02).orderBy("batch_id").collect()
     assert [tuple(r) for r in got] == [(1, 0, 0, 0, 0, 0), (2, 1, 0, 1, 0, 0), (3, 1, 1, 0, 0, 0), (4, 0, 0, 0, 0, 0)]
+
+
+def test_panels_with_and_without_late_lines_are_not_shuffled_apart(spark):
+    """Made-up lines: one load, all of it late."""
+    lines = spark.sql("""SELECT 1L batch_id, 'GEN' product, 'AAA' origin_city, 'BBB' destination_city, '2024-01-05' date,
+        30000d benchmark_actual_weight, 0d benchmark_chargeable_weight, 0d benchmark_revenue, '2024-03-01' loaded_at""")
+    clean = cleaning.clean_lines(lines, carry=("batch_id", "loaded_at"), keep_day=True)
+    loads = spark.sql("SELECT 1L batch_id, 1 unlisted, CAST(null AS timestamp_ntz) received_at")
+    impact = late_lines.late_line_impact(clean, loads, 25000.0, 0.02)
+    plan = impact._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(batch_id" in plan
+    assert not re.search(r"hashpartitioning\(batch_id#\d+L?, (with_late|product)", plan)
+    assert [tuple(r) for r in impact.collect()] == [(1, 1, 1, 0, 0, 0)]
